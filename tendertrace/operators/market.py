@@ -220,10 +220,10 @@ def contract_sample_by_year(contratos: DataFrame, fraction: float = 0.01, seed:
     with contracts contributes. The same input and seed give the same rows,
     whatever the partitioning.
     """
-    rows = contratos.select(*SAMPLE_COLUMNS)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in contratos.columns])
-    unit = (F.abs(h % 1_000_000_007) / F.lit(1_000_000_007.0))
-    hashed = rows.withColumn("_h", h).withColumn("_u", unit)
+    hashed = contratos.select(*SAMPLE_COLUMNS, h.alias("_h")).withColumn(
+        "_u", F.abs(F.col("_h") % 1_000_000_007) / F.lit(1_000_000_007.0)
+    )
     kept = hashed.where(F.col("_u") < fraction)
     smallest = hashed.groupBy("dt_Ano").agg(F.min("_h").alias("_h"))
     extra = hashed.join(smallest, ["dt_Ano", "_h"], "left_semi").where(F.col("_u") >= fraction)
@@ -313,9 +313,10 @@ def outlier_bids(propostas: DataFrame, factor: float = 3.0, min_prices: int = 3)
         .select(*ITEM, F.col("vl_Ofertado").alias("vl_Mediana"))
         .where(F.col("vl_Mediana") != 0)
     )
-    null_safe = [priced[c].eqNullSafe(medians[c]) for c in ITEM]
-    joined = priced.join(medians, null_safe, "inner").select(
-        *[priced[c] for c in ITEM], priced["nu_CPFCNPJ"], priced["vl_Ofertado"], medians["vl_Mediana"]
+    p, m = priced.alias("p"), medians.alias("m")
+    null_safe = [F.col(f"p.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ITEM]
+    joined = p.join(m, null_safe, "inner").select(
+        *[F.col(f"p.{c}") for c in ITEM], "p.nu_CPFCNPJ", "p.vl_Ofertado", "m.vl_Mediana"
     )
     return joined.where(F.col("vl_Ofertado") > F.col("vl_Mediana") * F.lit(factor)).select(
         *ITEM, "nu_CPFCNPJ", "vl_Ofertado", "vl_Mediana",

@@ -34,6 +34,14 @@ def sanction_table(snapshot: DataFrame, registry: str) -> DataFrame:
     )
 
 
+def _normalised(snapshot: DataFrame, registry: str) -> DataFrame:
+    if "cd_Sancionado" in snapshot.columns:
+        return snapshot.select(
+            F.lit(registry).alias("tp_Origem"), *[F.col(c) for c in SANCTION_FIELDS.values()]
+        )
+    return sanction_table(snapshot, registry)
+
+
 def sanctions_in_years(snapshot: DataFrame, y0: int = 2015, y1: int = 2016) -> DataFrame:
     """One row per sanctioned party whose sanction started in ``[y0, y1]``.
 
@@ -44,7 +52,7 @@ def sanctions_in_years(snapshot: DataFrame, y0: int = 2015, y1: int = 2016) -> D
     so a party with very many rows is reduced before the shuffle. Dates stay
     text; ids are compared exactly.
     """
-    table = snapshot if "cd_Sancionado" in snapshot.columns else sanction_table(snapshot, "")
+    table = _normalised(snapshot, "")
     rows = table.where(year_at("dt_Inicio").between(y0, y1))
     start, end = br_date("dt_Inicio"), br_date("dt_Final")
     name = F.col("no_Sancionado")
@@ -85,7 +93,7 @@ def sanction_intervals(ceis: DataFrame, cnep: DataFrame) -> DataFrame:
     row, a NULL, empty or unreadable end means the sanction is still in force
     (``dt_FinalSancao`` NULL).
     """
-    both = sanction_table(ceis, CEIS).unionByName(sanction_table(cnep, CNEP))
+    both = _normalised(ceis, CEIS).unionByName(_normalised(cnep, CNEP))
     return both.select(
         "tp_Origem",
         "cd_Sancionado",

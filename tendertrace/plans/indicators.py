@@ -250,7 +250,7 @@ WITH a AS (
     WHERE l.dt_Homologacao IS NOT NULL
     UNION ALL SELECT cd_Credor, dt_Empenho, 1 FROM empenhos WHERE dt_Empenho IS NOT NULL
     UNION ALL SELECT nu_CPFCNPJ, dt_Assinatura, 2 FROM contratos WHERE dt_Assinatura IS NOT NULL),
-f AS (SELECT nu_CPFCNPJ, min((d, o)) AS x FROM a WHERE nu_CPFCNPJ IS NOT NULL GROUP BY 1)
+f AS (SELECT nu_CPFCNPJ, min({'d': d, 'o': o}) AS x FROM a WHERE nu_CPFCNPJ IS NOT NULL GROUP BY 1)
 SELECT nu_CPFCNPJ, x.d AS dt_Primeira, ['participacao', 'empenho', 'contrato'][x.o + 1] AS origem FROM f
 """
 
@@ -275,9 +275,11 @@ SELECT '{table}' AS tabela, (SELECT count(*) FROM {table}) AS qt_Linhas,
 
 def _keyed_report(table: str, cols: str, nulls: str, orphans: str) -> str:
     return f"""
-SELECT '{table}', (SELECT count(*) FROM {table}), (SELECT count(*) FROM {table} WHERE {nulls}),
-       (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table} WHERE NOT ({nulls}))),
-       {orphans}"""
+SELECT '{table}' AS tabela, (SELECT count(*) FROM {table}) AS qt_Linhas,
+       (SELECT count(*) FROM {table} WHERE {nulls}) AS qt_ChaveNula,
+       (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table} WHERE NOT ({nulls})))
+           AS qt_Repetidas,
+       {orphans} AS qt_SemPai"""
 
 
 _TK_JOIN = "q.cd_UGestora = c.cd_UGestora AND q.nu_Licitacao = c.nu_Licitacao AND q.tp_Licitacao = c.tp_Licitacao"
