@@ -121,3 +121,49 @@ def merged_intervals(intervals: DataFrame) -> DataFrame:
     return starts.groupBy("tp_Origem", "cd_Sancionado", "_grp").agg(
         F.min("dt_InicioSancao").alias("dt_InicioSancao"), F.max("_end").alias("dt_FinalSancao")
     ).drop("_grp")
+
+
+# Columns that identify one sanction in a registry snapshot, and the columns compared between snapshots.
+SANCTION_IDENTITY = ["cpf_cnpj_sancionado", "numero_processo", "categoria_sancao", "orgao_sancionador", "data_inicio_sancao"]
+SANCTION_CONTENT = ["nome_informado_orgao", "razao_social_receita", "data_final_sancao", "uf_orgao_sancionador"]
+
+
+def _snapshot_state(snapshot: DataFrame) -> DataFrame:
+    trimmed = snapshot.select(
+        *[strip_blank(F.col(c)).alias(c) for c in SANCTION_IDENTITY + SANCTION_CONTENT]
+    )
+    return trimmed.groupBy(*SANCTION_IDENTITY).agg(
+        F.array_sort(F.collect_set(F.struct(*SANCTION_CONTENT))).alias("_content")
+    )
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Sanctions added, removed or changed between two snapshots of one registry.
+
+    A sanction is identified by party id, case number, category, sanctioning
+    body and start date (text trimmed, empty read as NULL, NULL equal to
+    NULL); it changed when the set of its name, company name, end date and
+    state differs. Repeated identical rows do not count as changes. Each
+    snapshot is reduced to one row per sanction before the comparison, so
+    the full outer join is one-to-one.
+    """
+    a = _snapshot_state(old).alias("a")
+    b = _snapshot_state(new).alias("b")
+    cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in SANCTION_IDENTITY]
+    joined = a.join(b, cond, "full_outer")
+    kind = (
+        F.when(F.col("a._content").isNull(), F.lit("adicionada"))
+        .when(F.col("b._content").isNull(), F.lit("removida"))
+        .when(F.col("a._content") != F.col("b._content"), F.lit("alterada"))
+    )
+    first_old, first_new = F.col("a._content")[0], F.col("b._content")[0]
+    return joined.select(
+        *[F.coalesce(F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c) for c in SANCTION_IDENTITY],
+        kind.alias("tp_Mudanca"),
+        first_old["data_final_sancao"].alias("dt_FinalAnterior"),
+        first_new["data_final_sancao"].alias("dt_FinalNova"),
+        first_old["nome_informado_orgao"].alias("no_Anterior"),
+        first_new["nome_informado_orgao"].alias("no_Novo"),
+    ).where(F.col("tp_Mudanca").isNotNull()).withColumnsRenamed(
+        {"cpf_cnpj_sancionado": "cd_Sancionado", "data_inicio_sancao": "dt_Inicio"}
+    )
