@@ -123,19 +123,25 @@ def winner_bid_rank(winners: DataFrame, propostas: DataFrame) -> DataFrame:
     """How each inferred winner's lowest item bids ranked against the other suppliers' lowest bids.
 
     ``posicao`` on an item is 1 + the number of other suppliers whose lowest
-    bid is strictly lower, i.e. SQL ``rank()`` over suppliers' lowest bids.
+    bid is strictly lower, so a winner is first exactly when its lowest bid
+    equals the item's lowest bid. That needs only the item minimum (an
+    aggregate, reduced before the shuffle), never a sort of an item's bids.
     """
     lowest = (
         propostas.where(F.col("vl_Ofertado").isNotNull())
         .groupBy(*ITEM, "nu_CPFCNPJ")
         .agg(F.min("vl_Ofertado").alias("_m"))
     )
-    ranked = lowest.withColumn("posicao", F.rank().over(Window.partitionBy(*ITEM).orderBy("_m")))
+    floor = lowest.groupBy(*ITEM).agg(F.min("_m").alias("_floor"))
     wins = winners.select(*TK, F.col("cd_Credor").alias("nu_CPFCNPJ")).distinct()
+    mine = lowest.join(wins, [*TK, "nu_CPFCNPJ"], "left_semi").alias("w")
+    f = floor.alias("f")
+    same_item = [F.col(f"w.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ITEM]
+    first = F.when(F.col("w._m") == F.col("f._floor"), 1).otherwise(0)
     return (
-        ranked.join(wins, [*TK, "nu_CPFCNPJ"], "left_semi")
-        .groupBy(*TK, F.col("nu_CPFCNPJ").alias("cd_Credor"))
-        .agg(F.count(F.lit(1)).alias("qt_Itens"), F.sum(F.when(F.col("posicao") == 1, 1).otherwise(0)).alias("qt_Primeiro"))
+        mine.join(f, same_item, "inner")
+        .groupBy(*[F.col(f"w.{c}").alias(c) for c in TK], F.col("w.nu_CPFCNPJ").alias("cd_Credor"))
+        .agg(F.count(F.lit(1)).alias("qt_Itens"), F.sum(first).alias("qt_Primeiro"))
         .select(
             *TK, "cd_Credor",
             F.col("qt_Itens").cast("bigint"),
@@ -299,17 +305,23 @@ def outlier_bids(propostas: DataFrame, factor: float = 3.0, min_prices: int = 3)
     """Bids priced above ``factor`` times the lower median of their item's prices.
 
     Items need at least ``min_prices`` non-null prices; items with a zero
-    median are skipped. The median is found by numbering the sorted prices of
-    each item (a sort that spills, not an in-memory list).
+    median are skipped. Prices are first counted per (item, price), which
+    collapses repeated prices before any shuffle; the lower median is then
+    the smallest price whose running count reaches half the item's prices,
+    found by a window over the item's distinct prices only.
     """
     priced = propostas.where(F.col("vl_Ofertado").isNotNull())
+    counted = priced.groupBy(*ITEM, "vl_Ofertado").agg(F.count(F.lit(1)).alias("_c"))
     ordered = Window.partitionBy(*ITEM).orderBy("vl_Ofertado")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = priced.select(*ITEM, "vl_Ofertado").select(
-        "*", F.row_number().over(ordered).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_n")
+    whole = Window.partitionBy(*ITEM)
+    running = counted.select(
+        "*",
+        F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
+        F.sum("_c").over(whole).alias("_n"),
     )
+    half = F.ceil(F.col("_n") / 2)
     medians = (
-        numbered.where((F.col("_n") >= min_prices) & (F.col("_rn") == F.ceil(F.col("_n") / 2)))
+        running.where((F.col("_n") >= min_prices) & (F.col("_upto") >= half) & (F.col("_upto") - F.col("_c") < half))
         .select(*ITEM, F.col("vl_Ofertado").alias("vl_Mediana"))
         .where(F.col("vl_Mediana") != 0)
     )
@@ -372,13 +384,17 @@ def payments_to_sanctioned(empenhos: DataFrame, pagamentos: DataFrame, merged: D
 
     ``merged`` holds disjoint intervals (see ``sanctions.merged_intervals``),
     so each payment is counted once per registry even where sanctions overlap.
+    Payments are first reduced to one row per (supplier, day), which bounds
+    the range join of the busiest supplier by its number of paid days.
     """
-    pay = (
+    daily = (
         pagamentos.where(F.col("dt_Pagamento").isNotNull())
-        .select(*IK, "dt_Pagamento", "vl_Pagamento")
+        .select(*CK, "dt_Pagamento", "vl_Pagamento")
         .join(empenhos.select(*CK, "cd_Credor"), CK, "inner")
+        .groupBy("cd_Credor", "dt_Pagamento")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("vl_Pagamento").alias("_v"))
     )
-    p = pay.alias("p")
+    p = daily.alias("p")
     m = merged.alias("m")
     cond = (
         (F.col("p.cd_Credor") == F.col("m.cd_Sancionado"))
@@ -387,5 +403,5 @@ def payments_to_sanctioned(empenhos: DataFrame, pagamentos: DataFrame, merged: D
     return (
         p.join(m, cond, "inner")
         .groupBy(F.col("p.cd_Credor").alias("cd_Credor"), F.col("m.tp_Origem").alias("tp_Origem"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("qt_Pagamentos"), to_money(F.sum("p.vl_Pagamento")).alias("vl_Pago"))
+        .agg(F.sum("p._n").cast("bigint").alias("qt_Pagamentos"), to_money(F.sum("p._v")).alias("vl_Pago"))
     )
