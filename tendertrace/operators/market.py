@@ -405,3 +405,67 @@ def payments_to_sanctioned(empenhos: DataFrame, pagamentos: DataFrame, merged: D
         .groupBy(F.col("p.cd_Credor").alias("cd_Credor"), F.col("m.tp_Origem").alias("tp_Origem"))
         .agg(F.sum("p._n").cast("bigint").alias("qt_Pagamentos"), to_money(F.sum("p._v")).alias("vl_Pago"))
     )
+
+
+def contract_term_overruns(contratos: DataFrame, empenhos: DataFrame, pagamentos: DataFrame) -> DataFrame:
+    """Payments made after the end of term of every contract a supplier holds on a tender.
+
+    Per (tender, supplier) with contracts, the end of term is the latest
+    ``pr_Vigencia`` of its contracts (pairs with an open-ended contract are
+    skipped; the placeholder tender is excluded). Payments on the supplier's
+    commitments of that tender dated after it are counted and summed
+    (NULL amounts skipped). Only pairs with such payments are returned.
+    """
+    terms = (
+        contratos.where(F.col("nu_Licitacao") != NO_TENDER)
+        .groupBy(*TK, F.col("nu_CPFCNPJ").alias("cd_Credor"))
+        .agg(F.max("pr_Vigencia").alias("dt_FimVigencia"), F.count("pr_Vigencia").alias("_dated"),
+             F.count(F.lit(1)).alias("_all"))
+        .where(F.col("_dated") == F.col("_all"))
+        .drop("_dated", "_all")
+    )
+    paid = (
+        pagamentos.where(F.col("dt_Pagamento").isNotNull())
+        .select(*CK, "dt_Pagamento", "vl_Pagamento")
+        .join(empenhos.select(*CK, *TK[1:], "cd_Credor"), CK, "inner")
+        .groupBy(*TK, "cd_Credor", "dt_Pagamento")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("vl_Pagamento").alias("_v"))
+    )
+    late = paid.join(terms, [*TK, "cd_Credor"], "inner").where(F.col("dt_Pagamento") > F.col("dt_FimVigencia"))
+    return late.groupBy(*TK, "cd_Credor", "dt_FimVigencia").agg(
+        F.sum("_n").cast("bigint").alias("qt_PagamentosApos"),
+        to_money(F.sum("_v")).alias("vl_PagoApos"),
+        F.max("dt_Pagamento").alias("dt_UltimoPagamento"),
+    )
+
+
+def unit_supplier_loyalty(empenhos: DataFrame, pagamentos: DataFrame) -> DataFrame:
+    """Share of each buying unit's yearly payments that went to suppliers it had paid in an earlier year.
+
+    Only positive payment amounts count. Per (unit, year): the number of
+    suppliers paid, how many of them are new to the unit that year, and the
+    share of the year's total paid to returning suppliers.
+    """
+    per_supplier = (
+        pagamentos.where(F.col("vl_Pagamento") > 0)
+        .select(*CK, "vl_Pagamento")
+        .join(empenhos.select(*CK, "cd_Credor"), CK, "inner")
+        .groupBy("cd_UGestora", "dt_Ano", "cd_Credor")
+        .agg(F.sum("vl_Pagamento").alias("_v"))
+    )
+    first = per_supplier.groupBy("cd_UGestora", "cd_Credor").agg(F.min("dt_Ano").alias("_first"))
+    tagged = per_supplier.join(first, ["cd_UGestora", "cd_Credor"], "inner")
+    returning = F.col("_first") < F.col("dt_Ano")
+    grouped = tagged.groupBy("cd_UGestora", "dt_Ano").agg(
+        F.count(F.lit(1)).alias("qt_Fornecedores"),
+        F.sum(F.when(returning, 0).otherwise(1)).alias("qt_Novos"),
+        F.sum("_v").alias("_t"),
+        F.sum(F.when(returning, F.col("_v")).otherwise(F.lit(0))).alias("_r"),
+    )
+    return grouped.select(
+        "cd_UGestora", "dt_Ano",
+        F.col("qt_Fornecedores").cast("bigint"),
+        F.col("qt_Novos").cast("bigint"),
+        to_money("_t").alias("vl_Total"),
+        (F.col("_r").cast("double") / F.col("_t").cast("double")).alias("pr_Recorrentes"),
+    )

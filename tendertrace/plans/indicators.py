@@ -433,3 +433,43 @@ REUSED_CONTRACT_NUMBERS_SQL = """
 SELECT cd_UGestora, nu_Contrato, count(DISTINCT dt_Ano) AS qt_Anos, count(DISTINCT nu_CPFCNPJ) AS qt_Fornecedores
 FROM contratos GROUP BY 1, 2 HAVING count(DISTINCT dt_Ano) >= 2
 """
+
+
+def contract_term_overruns(spark: SparkSession, root: str) -> DataFrame:
+    """Payments to a supplier on a tender after the end of term of all its contracts there."""
+    t = tables(spark, root)
+    return market.contract_term_overruns(t.contratos, t.empenhos, t.pagamentos)
+
+
+CONTRACT_TERM_OVERRUNS_SQL = """
+WITH terms AS (SELECT cd_UGestora, nu_Licitacao, tp_Licitacao, nu_CPFCNPJ AS cd_Credor, max(pr_Vigencia) AS fim
+               FROM contratos WHERE nu_Licitacao <> '000000000' GROUP BY 1, 2, 3, 4
+               HAVING count(pr_Vigencia) = count(*)),
+paid AS (SELECT e.cd_UGestora, e.nu_Licitacao, e.tp_Licitacao, e.cd_Credor, p.dt_Pagamento, p.vl_Pagamento
+         FROM pagamentos p JOIN empenhos e USING (cd_UGestora, dt_Ano, cd_UnidOrcamentaria, nu_Empenho)
+         WHERE p.dt_Pagamento IS NOT NULL)
+SELECT t.cd_UGestora, t.nu_Licitacao, t.tp_Licitacao, t.cd_Credor, t.fim AS dt_FimVigencia,
+       count(*) AS qt_PagamentosApos, sum(p.vl_Pagamento) AS vl_PagoApos, max(p.dt_Pagamento) AS dt_UltimoPagamento
+FROM terms t JOIN paid p ON p.cd_UGestora = t.cd_UGestora AND p.nu_Licitacao = t.nu_Licitacao
+  AND p.tp_Licitacao = t.tp_Licitacao AND p.cd_Credor = t.cd_Credor
+WHERE p.dt_Pagamento > t.fim GROUP BY 1, 2, 3, 4, 5
+"""
+
+
+def unit_supplier_loyalty(spark: SparkSession, root: str) -> DataFrame:
+    """Per buying unit and year, suppliers paid, new suppliers and the share paid to returning ones."""
+    t = tables(spark, root)
+    return market.unit_supplier_loyalty(t.empenhos, t.pagamentos)
+
+
+UNIT_SUPPLIER_LOYALTY_SQL = """
+WITH s AS (SELECT p.cd_UGestora, p.dt_Ano, e.cd_Credor, sum(p.vl_Pagamento) AS v
+           FROM pagamentos p JOIN empenhos e USING (cd_UGestora, dt_Ano, cd_UnidOrcamentaria, nu_Empenho)
+           WHERE p.vl_Pagamento > 0 GROUP BY 1, 2, 3),
+f AS (SELECT cd_UGestora, cd_Credor, min(dt_Ano) AS first FROM s GROUP BY 1, 2)
+SELECT s.cd_UGestora, s.dt_Ano, count(*) AS qt_Fornecedores, count(*) FILTER (WHERE f.first = s.dt_Ano) AS qt_Novos,
+       sum(s.v) AS vl_Total,
+       CAST(coalesce(sum(s.v) FILTER (WHERE f.first < s.dt_Ano), 0) AS DOUBLE) / CAST(sum(s.v) AS DOUBLE)
+           AS pr_Recorrentes
+FROM s JOIN f USING (cd_UGestora, cd_Credor) GROUP BY 1, 2
+"""
