@@ -4,15 +4,9 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-SOURCE_TABLES = [
-    "licitacao", "participantes", "propostas", "contratos", "empenhos", "pagamentos", "estorno_pagamento",
-    "registro_ceis", "registro_cnep",
-]
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -36,11 +30,3 @@ def spark(tmp_path_factory) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per source table of ``folder``."""
-    con = duckdb.connect()
-    for t in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

@@ -7,6 +7,13 @@ import decimal
 import math
 from collections import Counter
 
+import duckdb
+
+SOURCE_TABLES = [
+    "licitacao", "participantes", "propostas", "contratos", "empenhos", "pagamentos", "estorno_pagamento",
+    "registro_ceis", "registro_cnep",
+]
+
 
 def norm(value):
     """A value comparable across Spark and DuckDB: numbers as rounded floats, dates as ISO text."""
@@ -30,3 +37,11 @@ def sql_rows(con, sql: str) -> tuple[list[str], Counter]:
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return cols, Counter(tuple(norm(v) for v in row) for row in res.fetchall())
+
+
+def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per source table of ``folder``."""
+    con = duckdb.connect()
+    for t in SOURCE_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
