@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertrace.functions import strict_sum, to_money
@@ -147,30 +147,40 @@ def movements(empenhos: DataFrame, pagamentos: DataFrame, estorno_pagamento: Dat
     before a cut-off only if its payment does too. Columns: the commitment key,
     ``cd_Credor``, ``dt_Movimento``, ``is_payment`` and ``vl_Movimento`` (the
     amount as recorded, possibly NULL).
+
+    Payments and reversals are unioned and meet the commitments in a single
+    join on the commitment key. That join already places every instalment
+    (whose key extends the commitment key) in one partition, so a window over
+    the instalment then hands each reversal its payment's date without another
+    shuffle: the payment table is read and shuffled once. The instalment key is
+    unique among payments, so the window sees at most one payment date.
     """
     emp = empenhos.select(*CK, "cd_Credor")
-    pay = (
-        pagamentos.where(_keys_present(pagamentos, IK) & F.col("dt_Pagamento").isNotNull())
-        .select(*IK, "dt_Pagamento", "vl_Pagamento")
-        .join(emp, CK, "inner")
-    )
-    rev = reversals(estorno_pagamento).where(F.col("dt_Estorno").isNotNull())
-    rev_rows = rev.select(*IK, "dt_Estorno", "vl_Estorno").join(
-        pay.select(*IK, "cd_Credor", "dt_Pagamento"), IK, "inner"
-    )
-    return pay.select(
-        *CK,
-        "cd_Credor",
-        F.col("dt_Pagamento").alias("dt_Movimento"),
+    pay = pagamentos.where(_keys_present(pagamentos, IK) & F.col("dt_Pagamento").isNotNull()).select(
+        *IK,
+        F.col("dt_Pagamento").alias("_d"),
         F.lit(True).alias("is_payment"),
         F.col("vl_Pagamento").alias("vl_Movimento"),
-    ).unionByName(
-        rev_rows.select(
+    )
+    rev_src = reversals(estorno_pagamento)
+    rev = rev_src.where(_keys_present(rev_src, IK) & F.col("dt_Estorno").isNotNull()).select(
+        *IK,
+        F.col("dt_Estorno").alias("_d"),
+        F.lit(False).alias("is_payment"),
+        F.col("vl_Estorno").alias("vl_Movimento"),
+    )
+    paid_on = F.max(F.when(F.col("is_payment"), F.col("_d"))).over(Window.partitionBy(*IK))
+    return (
+        pay.unionByName(rev)
+        .join(emp, CK, "inner")
+        .withColumn("_paid_on", paid_on)
+        .where(F.col("_paid_on").isNotNull())
+        .select(
             *CK,
             "cd_Credor",
-            F.greatest("dt_Pagamento", "dt_Estorno").alias("dt_Movimento"),
-            F.lit(False).alias("is_payment"),
-            F.col("vl_Estorno").alias("vl_Movimento"),
+            F.when(F.col("is_payment"), F.col("_d")).otherwise(F.greatest("_paid_on", "_d")).alias("dt_Movimento"),
+            "is_payment",
+            "vl_Movimento",
         )
     )
 
