@@ -293,23 +293,30 @@ def creditor_year_audit(
     """
     pairs = _spine_pairs(spine)
     emp = empenhos.join(pairs.select("cd_Credor").distinct(), "cd_Credor", "left_semi").select(*CK, "cd_Credor")
-    pay = pagamentos.where(_keys_present(pagamentos, IK)).join(emp, CK, "inner")
-    rev = reversals(estorno_pagamento).join(pay.select(*IK, "cd_Credor"), IK, "inner")
     zero = F.lit(0)
     money_null = F.lit(None).cast(_MONEY)
-    pay_ev = pay.select(
-        "cd_Credor", "dt_Ano", F.col("dt_Pagamento").alias("_d"),
+    pay_ev = pagamentos.where(_keys_present(pagamentos, IK)).select(
+        *IK, F.col("dt_Pagamento").alias("_d"),
         F.lit(1).alias("_n_pay"), F.col("vl_Pagamento").alias("_pay"),
         F.when(F.col("vl_Pagamento").isNull(), 1).otherwise(0).alias("_z_pay"),
         zero.alias("_n_rev"), money_null.alias("_rev"), zero.alias("_z_rev"),
     )
-    rev_ev = rev.select(
-        "cd_Credor", "dt_Ano", F.col("dt_Estorno").alias("_d"),
+    rev_src = reversals(estorno_pagamento)
+    rev_ev = rev_src.where(_keys_present(rev_src, IK)).select(
+        *IK, F.col("dt_Estorno").alias("_d"),
         zero.alias("_n_pay"), money_null.alias("_pay"), zero.alias("_z_pay"),
         F.lit(1).alias("_n_rev"), F.col("vl_Estorno").alias("_rev"),
         F.when(F.col("vl_Estorno").isNull(), 1).otherwise(0).alias("_z_rev"),
     )
-    events = pay_ev.unionByName(rev_ev).where(F.col("_d").isNotNull())
+    # As in ``movements``: one join on the commitment key, then a window over the instalment keeps
+    # reversals whose instalment was paid (whatever the payment's date).
+    events = (
+        pay_ev.unionByName(rev_ev)
+        .join(emp, CK, "inner")
+        .withColumn("_paid", F.max("_n_pay").over(Window.partitionBy(*IK)))
+        .where((F.col("_paid") > 0) & F.col("_d").isNotNull())
+        .select("cd_Credor", "dt_Ano", "_d", "_n_pay", "_pay", "_z_pay", "_n_rev", "_rev", "_z_rev")
+    )
     marks = events.select("cd_Credor", "dt_Ano").distinct().join(pairs, "cd_Credor", "inner")
     cols = ["_n_pay", "_pay", "_z_pay", "_n_rev", "_rev", "_z_rev"]
     prior = prior_sums(marks, events, ["cd_Credor", "dt_Ano"], "dt_Inicio", "_d", cols)
