@@ -317,7 +317,9 @@ def creditor_year_audit(
         .where((F.col("_paid") > 0) & F.col("_d").isNotNull())
         .select("cd_Credor", "dt_Ano", "_d", "_n_pay", "_pay", "_z_pay", "_n_rev", "_rev", "_z_rev")
     )
-    marks = events.select("cd_Credor", "dt_Ano").distinct().join(pairs, "cd_Credor", "inner")
+    # Cut-offs per (supplier, fiscal year) of its commitments; years without earlier events drop out below.
+    # Taking them from the commitments, not the events, keeps the payment scan a single pass.
+    marks = emp.select("cd_Credor", "dt_Ano").distinct().join(pairs, "cd_Credor", "inner")
     cols = ["_n_pay", "_pay", "_z_pay", "_n_rev", "_rev", "_z_rev"]
     prior = prior_sums(marks, events, ["cd_Credor", "dt_Ano"], "dt_Inicio", "_d", cols)
     has_pay = F.coalesce(F.col("_n_pay"), zero) > 0
