@@ -3,16 +3,20 @@
 Layout of a store folder:
 
 * ``deltas``  - per merged batch, the batch's totals per instalment key,
-  tagged with the batch id and the attempt that wrote them;
+  tagged with the batch id and the attempt that wrote them, partitioned by
+  fiscal year;
 * ``ledger``  - for every merge, the recomputed rows of the commitments the
-  batch touched, tagged with a merge sequence number;
+  batch touched, tagged with a merge sequence number, partitioned by fiscal
+  year;
 * ``merged``  - one marker per completed batch, written last.
 
 A batch whose marker exists is skipped, so replaying it changes nothing. A
 merge stopped half way leaves no marker; running it again writes a second
 attempt of the same deltas, and readers use only one attempt per batch, so
 nothing is counted twice. Only the commitments a batch touches are
-recomputed. Nothing in the store is ever deleted or rewritten.
+recomputed, and only the fiscal-year partitions of the deltas that the batch
+touches are read, so a merge's cost follows the years it changes rather than
+the whole history. Nothing in the store is ever deleted or rewritten.
 """
 
 from __future__ import annotations
@@ -53,11 +57,19 @@ class LedgerStore:
         merged = self.merged_batches()
         return merged is not None and merged.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def deltas(self, also: str | None = None) -> DataFrame | None:
-        """Instalment totals of every merged batch (and of batch ``also``), one attempt per batch."""
+    def deltas(self, also: str | None = None, years: list | None = None) -> DataFrame | None:
+        """Instalment totals of every merged batch (and of batch ``also``), one attempt per batch.
+
+        ``years`` limits the read to those fiscal-year partitions.
+        """
         raw = self._read("deltas")
         if raw is None:
             return None
+        if years is not None:
+            wanted = F.col("dt_Ano").isin([y for y in years if y is not None])
+            if None in years:
+                wanted = wanted | F.col("dt_Ano").isNull()
+            raw = raw.where(wanted)
         merged = self.merged_batches()
         ids = self.spark.createDataFrame([(also,)], "_batch string").where(F.col("_batch").isNotNull())
         if merged is not None:
@@ -88,7 +100,7 @@ class LedgerStore:
         attempt = uuid.uuid4().hex
         delta.select(
             "*", F.lit(batch_id).alias("_batch"), F.lit(attempt).alias("_attempt")
-        ).write.mode("append").parquet(f"{self.path}/deltas")
+        ).write.mode("append").partitionBy("dt_Ano").parquet(f"{self.path}/deltas")
         return attempt
 
     def publish(self, batch_id: str, attempt: str) -> None:
@@ -97,8 +109,10 @@ class LedgerStore:
             (F.col("_batch") == batch_id) & (F.col("_attempt") == attempt)
         )
         touched = written.select(*CK).distinct()
+        # The fiscal years of one batch: a handful of values, read to prune the history of deltas.
+        years = [row[0] for row in written.select("dt_Ano").distinct().collect()]
         per_ik = (
-            self.deltas(also=batch_id)
+            self.deltas(also=batch_id, years=years)
             .join(touched, CK, "left_semi")
             .groupBy(*IK)
             .agg(F.sum("_pay").alias("_pay"), F.sum("_n").alias("_n"), F.sum("_rev").alias("_rev"))
@@ -111,7 +125,7 @@ class LedgerStore:
         sequence = time.time_ns()
         self.empenhos.join(per_ck, CK, "inner").select(
             *LEDGER_COLUMNS, F.lit(sequence).alias("_seq")
-        ).write.mode("append").parquet(f"{self.path}/ledger")
+        ).write.mode("append").partitionBy("dt_Ano").parquet(f"{self.path}/ledger")
         self.spark.createDataFrame([(batch_id, sequence)], "batch_id string, _seq long").write.mode(
             "append"
         ).parquet(f"{self.path}/merged")

@@ -39,3 +39,34 @@ def test_store_merges_are_idempotent_and_survive_a_stop(spark, data_root, tmp_pa
     assert not store.merge("b2", _split(t.pagamentos, 3, 2), _split(t.estorno_pagamento, 3, 2))
     expected = commitment_ledger(t.empenhos, t.pagamentos, t.estorno_pagamento, None, None)
     assert rows_of(store.ledger()) == rows_of(expected)
+
+
+def test_store_reads_only_the_fiscal_years_a_batch_touches(spark, tmp_path):
+    from builders import commitment, payment, reversal, table
+
+    emp = table(spark, "empenhos", [commitment(year=2014, num="0001"), commitment(year=2015, num="0002"),
+                                    commitment(year=2015, num="0003", credor="22222222000122")])
+    first = table(spark, "pagamentos", [payment(year=2014, num="0001", value=100),
+                                        payment(year=2015, num="0002", value=50)])
+    # A later batch of 2015 only: a new instalment, a reversal, and a payment of a commitment not yet paid.
+    later_pay = table(spark, "pagamentos", [payment(year=2015, num="0002", parcela="2", value=25),
+                                            payment(year=2015, num="0003", value=7)])
+    later_rev = table(spark, "estorno_pagamento", [reversal(year=2015, num="0002", value=5)])
+    no_rev = table(spark, "estorno_pagamento", [])
+    store = LedgerStore(spark, str(tmp_path / "store"), emp)
+    assert store.merge("first", first, no_rev)
+    assert store.merge("later", later_pay, later_rev)
+
+    pruned = store.deltas(years=[2015])
+    assert {r["dt_Ano"] for r in pruned.collect()} == {2015}
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "dt_Ano" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+    got = {(r["dt_Ano"], r["nu_Empenho"]): (r["vl_Pago"], r["vl_Estornado"]) for r in store.ledger().collect()}
+    assert {k: (float(p), None if e is None else float(e)) for k, (p, e) in got.items()} == {
+        (2014, "0001"): (100.0, None),
+        (2015, "0002"): (75.0, 5.0),
+        (2015, "0003"): (7.0, None),
+    }
+    expected = commitment_ledger(emp, first.unionByName(later_pay), later_rev, None, None)
+    assert rows_of(store.ledger()) == rows_of(expected)
