@@ -8,7 +8,8 @@ checkpoint, so a restarted query resumes from its last committed batch.
 
 Each micro-batch emits the keys it changed with their *full* totals (update
 mode). ``foreachBatch`` appends them, tagged with the batch id, to an update
-log; the current table is the latest row per key. A batch replayed after a
+log partitioned by fiscal year; the current table is the latest row per key.
+A batch reads back only the log partitions of the fiscal years it touched. A batch replayed after a
 failure appends rows identical to the ones it appended before, so replay can
 never double count.
 """
@@ -47,6 +48,12 @@ def _latest(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame
     return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def in_fiscal_years(years: list) -> F.Column:
+    """Rows of the listed fiscal years (a NULL in the list keeps rows without a year)."""
+    wanted = F.col("dt_Ano").isin([y for y in years if y is not None])
+    return wanted | F.col("dt_Ano").isNull() if None in years else wanted
+
+
 def instalment_stream(spark: SparkSession, payments_source: str, reversals_source: str) -> DataFrame:
     """Running totals per instalment key over the payment and reversal streams.
 
@@ -94,13 +101,16 @@ def run_commitment_ledger_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        tagged.write.mode("append").parquet(paths.log("instalments"))
+        tagged.write.mode("append").partitionBy("dt_Ano").parquet(paths.log("instalments"))
         touched = batch.select(*CK).distinct()
-        current = _latest(
-            spark.read.parquet(paths.log("instalments")).join(touched, CK, "left_semi"), IK, values
-        )
+        # The batch's fiscal years (a handful of values) prune the log to the partitions it can change.
+        years = [row[0] for row in batch.select("dt_Ano").distinct().collect()]
+        log = spark.read.parquet(paths.log("instalments")).where(in_fiscal_years(years))
+        current = _latest(log.join(touched, CK, "left_semi"), IK, values)
         rows = ledger_from_instalments(current, emp.join(touched, CK, "left_semi"))
-        rows.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(paths.log("ledger"))
+        rows.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("dt_Ano").parquet(
+            paths.log("ledger")
+        )
 
     writer = (
         instalment_stream(spark, payments_source, reversals_source)

@@ -31,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from tendertrace.functions import to_money
 from tendertrace.operators.ledger import LEDGER_COLUMNS, reversals
 from tendertrace.schemas import CK, IK
+from tendertrace.streaming.ledger import in_fiscal_years
 
 _MONEY = "decimal(18,2)"
 
@@ -66,10 +67,7 @@ class LedgerStore:
         if raw is None:
             return None
         if years is not None:
-            wanted = F.col("dt_Ano").isin([y for y in years if y is not None])
-            if None in years:
-                wanted = wanted | F.col("dt_Ano").isNull()
-            raw = raw.where(wanted)
+            raw = raw.where(in_fiscal_years(years))
         merged = self.merged_batches()
         ids = self.spark.createDataFrame([(also,)], "_batch string").where(F.col("_batch").isNotNull())
         if merged is not None:
