@@ -453,8 +453,11 @@ def unit_supplier_loyalty(empenhos: DataFrame, pagamentos: DataFrame) -> DataFra
         .groupBy("cd_UGestora", "dt_Ano", "cd_Credor")
         .agg(F.sum("vl_Pagamento").alias("_v"))
     )
-    first = per_supplier.groupBy("cd_UGestora", "cd_Credor").agg(F.min("dt_Ano").alias("_first"))
-    tagged = per_supplier.join(first, ["cd_UGestora", "cd_Credor"], "inner")
+    # The first year the unit paid the supplier: a window over at most one row per year of the pair,
+    # so the payments are read once instead of feeding both sides of a self-join.
+    tagged = per_supplier.withColumn(
+        "_first", F.min("dt_Ano").over(Window.partitionBy("cd_UGestora", "cd_Credor"))
+    )
     returning = F.col("_first") < F.col("dt_Ano")
     grouped = tagged.groupBy("cd_UGestora", "dt_Ano").agg(
         F.count(F.lit(1)).alias("qt_Fornecedores"),
