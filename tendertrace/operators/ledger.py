@@ -17,6 +17,7 @@ share of the rows never lands whole on one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,7 +139,13 @@ def supplier_tender_earnings(ledger: DataFrame, skip_nulls: bool = False) -> Dat
     )
 
 
-def movements(empenhos: DataFrame, pagamentos: DataFrame, estorno_pagamento: DataFrame) -> DataFrame:
+def movements(
+    empenhos: DataFrame,
+    pagamentos: DataFrame,
+    estorno_pagamento: DataFrame,
+    carry: Sequence[str] = (),
+    first_payment: bool = False,
+) -> DataFrame:
     """Dated money movements on the given commitments.
 
     One row per payment with a date (effective on ``dt_Pagamento``) and one per
@@ -154,8 +161,14 @@ def movements(empenhos: DataFrame, pagamentos: DataFrame, estorno_pagamento: Dat
     the instalment then hands each reversal its payment's date without another
     shuffle: the payment table is read and shuffled once. The instalment key is
     unique among payments, so the window sees at most one payment date.
+
+    ``carry`` adds further commitment columns to every row. With
+    ``first_payment`` each row also gets ``dt_PrimeiroPagamento``, the date of
+    the commitment's first payment (the day it becomes visible), from a window
+    over the commitment on the same partitions; that window is ordered by
+    instalment so the instalment window needs no second sort.
     """
-    emp = empenhos.select(*CK, "cd_Credor")
+    emp = empenhos.select(*CK, "cd_Credor", *carry)
     pay = pagamentos.where(_keys_present(pagamentos, IK) & F.col("dt_Pagamento").isNotNull()).select(
         *IK,
         F.col("dt_Pagamento").alias("_d"),
@@ -170,10 +183,20 @@ def movements(empenhos: DataFrame, pagamentos: DataFrame, estorno_pagamento: Dat
         F.col("vl_Estorno").alias("vl_Movimento"),
     )
     paid_on = F.max(F.when(F.col("is_payment"), F.col("_d"))).over(Window.partitionBy(*IK))
+    rows = pay.unionByName(rev).join(emp, CK, "inner")
+    extra = list(carry)
+    if first_payment:
+        whole_commitment = (
+            Window.partitionBy(*CK)
+            .orderBy(*[c for c in IK if c not in CK])
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        )
+        rows = rows.withColumn(
+            "dt_PrimeiroPagamento", F.min(F.when(F.col("is_payment"), F.col("_d"))).over(whole_commitment)
+        )
+        extra.append("dt_PrimeiroPagamento")
     return (
-        pay.unionByName(rev)
-        .join(emp, CK, "inner")
-        .withColumn("_paid_on", paid_on)
+        rows.withColumn("_paid_on", paid_on)
         .where(F.col("_paid_on").isNotNull())
         .select(
             *CK,
@@ -181,6 +204,7 @@ def movements(empenhos: DataFrame, pagamentos: DataFrame, estorno_pagamento: Dat
             F.when(F.col("is_payment"), F.col("_d")).otherwise(F.greatest("_paid_on", "_d")).alias("dt_Movimento"),
             "is_payment",
             "vl_Movimento",
+            *extra,
         )
     )
 

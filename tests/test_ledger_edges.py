@@ -123,3 +123,32 @@ def test_window_results_do_not_depend_on_partitioning(spark):
     one = ledger.ledger_asof(spine, emp.repartition(1), pay.repartition(1), rev).orderBy("nu_Empenho").collect()
     many = ledger.ledger_asof(spine, emp.repartition(7), pay.repartition(5, F.col("nu_Parcela")), rev)
     assert one == many.orderBy("nu_Empenho").collect()
+
+
+def test_prior_sums_keeps_the_smallest_earlier_value_next_to_the_sums(spark):
+    spine = spark.createDataFrame(
+        [("a", d("2014-01-05")), ("a", d("2014-01-20")), ("a", d("2014-03-01")), ("b", d("2014-01-01"))],
+        "who string, t date",
+    )
+    rows = [
+        ("a", d("2014-01-05"), 1, ("k2", "same day, not before")),
+        ("a", d("2014-01-02"), 2, ("k3", "third")),
+        ("a", d("2014-01-10"), 4, ("k1", "first")),
+        ("a", d("2014-01-10"), 8, None),
+        ("a", None, 16, ("k0", "undated, never counted")),
+        ("b", d("2014-01-01"), 32, ("k0", "b on its own cut-off")),
+    ]
+    events = spark.createDataFrame(rows, "who string, at date, v int, best struct<k:string,label:string>")
+    got = {
+        (r.who, r.t.isoformat()): (r.v, None if r.best is None else r.best.label)
+        for r in pointintime.prior_sums(spine, events, ["who"], "t", "at", ["v"], smallest=["best"]).collect()
+    }
+    # Brute force: every earlier dated event of the same entity.
+    expected = {}
+    for who, t in [(r.who, r.t) for r in spine.collect()]:
+        before = [e for e in rows if e[0] == who and e[1] is not None and e[1] < t]
+        total = sum(e[2] for e in before) if before else None
+        labels = [e[3] for e in before if e[3] is not None]
+        expected[(who, t.isoformat())] = (total, min(labels)[1] if labels else None)
+    assert got == expected
+    assert got[("a", "2014-01-20")] == (15, "first")
