@@ -100,17 +100,23 @@ def run_commitment_ledger_stream(
     values = ["_pay", "_n", "_rev"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        tagged.write.mode("append").partitionBy("dt_Ano").parquet(paths.log("instalments"))
-        touched = batch.select(*CK).distinct()
-        # The batch's fiscal years (a handful of values) prune the log to the partitions it can change.
-        years = [row[0] for row in batch.select("dt_Ano").distinct().collect()]
-        log = spark.read.parquet(paths.log("instalments")).where(in_fiscal_years(years))
-        current = _latest(log.join(touched, CK, "left_semi"), IK, values)
-        rows = ledger_from_instalments(current, emp.join(touched, CK, "left_semi"))
-        rows.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("dt_Ano").parquet(
-            paths.log("ledger")
-        )
+        # The micro-batch feeds three actions; keep it (its size is bounded by the trigger) instead of
+        # recomputing it from the sources and the state store for each.
+        batch.persist()
+        try:
+            tagged = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+            tagged.write.mode("append").partitionBy("dt_Ano").parquet(paths.log("instalments"))
+            touched = batch.select(*CK).distinct()
+            # The batch's fiscal years (a handful of values) prune the log to the partitions it can change.
+            years = [row[0] for row in batch.select("dt_Ano").distinct().collect()]
+            log = spark.read.parquet(paths.log("instalments")).where(in_fiscal_years(years))
+            current = _latest(log.join(touched, CK, "left_semi"), IK, values)
+            rows = ledger_from_instalments(current, emp.join(touched, CK, "left_semi"))
+            rows.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+                "dt_Ano"
+            ).parquet(paths.log("ledger"))
+        finally:
+            batch.unpersist()
 
     writer = (
         instalment_stream(spark, payments_source, reversals_source)
