@@ -3,7 +3,7 @@
 Layout of a store folder:
 
 * ``deltas``  - per merged batch, the batch's totals per instalment key,
-  tagged with the batch id and the attempt that wrote them, partitioned by
+  tagged with the attempt that wrote them, partitioned by batch id and then
   fiscal year;
 * ``ledger``  - for every merge, the recomputed rows of the commitments the
   batch touched, tagged with a merge sequence number, partitioned by fiscal
@@ -26,14 +26,27 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tendertrace.functions import to_money
 from tendertrace.operators.ledger import LEDGER_COLUMNS, reversals
-from tendertrace.schemas import CK, IK
+from tendertrace.schemas import CK, IK, schema
 from tendertrace.streaming.ledger import in_fiscal_years
 
 _MONEY = "decimal(18,2)"
+def _delta_layout() -> StructType:
+    """Columns of the stored deltas, with the partition columns ``_batch`` and ``dt_Ano``."""
+    return StructType(
+        [schema("pagamentos")[c] for c in IK]
+        + [
+            StructField("_pay", DecimalType(28, 2)),
+            StructField("_n", LongType()),
+            StructField("_rev", DecimalType(28, 2)),
+            StructField("_batch", StringType()),
+            StructField("_attempt", StringType()),
+        ]
+    )
 
 
 class LedgerStore:
@@ -44,12 +57,17 @@ class LedgerStore:
         self.path = path.rstrip("/")
         self.empenhos = empenhos.select(*CK, "nu_Licitacao", "tp_Licitacao", "cd_Credor", "no_Credor")
 
-    def _read(self, name: str) -> DataFrame | None:
+    def _read(self, name: str, layout: StructType | None = None) -> DataFrame | None:
+        reader = self.spark.read if layout is None else self.spark.read.schema(layout)
         try:
-            return self.spark.read.parquet(f"{self.path}/{name}")
+            return reader.parquet(f"{self.path}/{name}")
         except AnalysisException:
             return None
 
+    def _deltas(self) -> DataFrame | None:
+        # Declared types, so partition values such as batch ids stay text whatever they look like.
+        return self._read("deltas", _delta_layout())
+
     def merged_batches(self) -> DataFrame | None:
         """Ids of the batches merged so far."""
         return self._read("merged")
@@ -63,7 +81,7 @@ class LedgerStore:
 
         ``years`` limits the read to those fiscal-year partitions.
         """
-        raw = self._read("deltas")
+        raw = self._deltas()
         if raw is None:
             return None
         if years is not None:
@@ -98,12 +116,13 @@ class LedgerStore:
         attempt = uuid.uuid4().hex
         delta.select(
             "*", F.lit(batch_id).alias("_batch"), F.lit(attempt).alias("_attempt")
-        ).write.mode("append").partitionBy("dt_Ano").parquet(f"{self.path}/deltas")
+        ).write.mode("append").partitionBy("_batch", "dt_Ano").parquet(f"{self.path}/deltas")
         return attempt
 
     def publish(self, batch_id: str, attempt: str) -> None:
         """Second step of a merge: recompute the touched commitments, then mark the batch merged."""
-        written = self.spark.read.parquet(f"{self.path}/deltas").where(
+        # The batch id is a partition value, so this reads the batch's own files only.
+        written = self._deltas().where(
             (F.col("_batch") == batch_id) & (F.col("_attempt") == attempt)
         )
         touched = written.select(*CK).distinct()
