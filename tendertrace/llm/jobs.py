@@ -6,10 +6,13 @@ whose computation is costly, are first stored in the session's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertrace.llm import nearest, quality_rules, url_filter, web_archives
+from tendertrace.llm import near_duplicates, nearest, packing, quality_model, quality_rules, repeated_text, sentence_pieces, url_filter, web_archives
+from tendertrace.llm.frames import fresh
 from tendertrace.plans.workspace import run_dir, stored
 from tendertrace.sources.tables import table_path
 
@@ -57,3 +60,91 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def held_out(remainder: int, of: int) -> Column:
+    """True for documents kept from training: the CRC-32 of their id as text leaves ``remainder``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == remainder
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, by a network trained on three quarters of the labels."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    labels = table(spark, root, "labels").where(~held_out(2, 4))
+    net = quality_model.fit(*quality_model.examples(docs, labels, "doc_id", "text", "quality"))
+    return quality_model.scored(docs, net, "score").select(
+        "doc_id", F.coalesce(held_out(2, 4), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the tokens of every document lie in packed sequences of 4096 tokens."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packed_tokens(table(spark, root, "documents"), file)
+
+
+def packed_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    pieces = packing.token_pieces(docs, "doc_id", "text", tokenizer_file, end_id=2)
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.packed(stored(digests, "token-pieces"), ["doc_id", "start"])
+
+
+def sentence_piece_ids(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Ids of every document, and whether decoding them restores its text."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = sentence_pieces.encoded(table(spark, root, "documents").select("doc_id", "text"), file)
+    return sentence_pieces.decoded(ids, file).select(
+        "doc_id", "ids", F.size("ids").alias("n_ids"), F.col("text").eqNullSafe(F.col("decoded")).alias("restored")
+    )
+
+
+def near_duplicates_of(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicate texts that every document belongs to, and its number of links."""
+    return near_duplicates.groups(table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many bytes lie in passages of 400 bytes that occur elsewhere, and a digest of the rest."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return repeated_text.without_spans(docs, repeated_text.repeated_spans(docs)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+# Stages of the corpus pipeline: each takes the documents that are left and the data folder.
+
+
+def keep_by_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that pass the quality rules."""
+    counts, kept = fresh(docs, "_counts"), fresh(docs, "_kept")
+    measured = stored(quality_rules.measured(docs, counts), "measured-documents")
+    return quality_rules.judged(measured, counts, kept).where(F.col(kept)).select(*docs.columns)
+
+
+def keep_by_score(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that the classifier scores 0.7 or more; it learns from the labelled ones among them and the rejected."""
+    score = fresh(docs, "_score")
+    labels = table(spark, root, "labels").where(~held_out(2, 4))
+    net = quality_model.fit(*quality_model.examples(table(spark, root, "documents"), labels, "doc_id", "text", "quality"))
+    return quality_model.scored(docs, net, score).where(F.col(score) >= 0.7).select(*docs.columns)
+
+
+def pack_kept(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Where the tokens of the remaining documents lie in packed sequences."""
+    return packed_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Of each group of near duplicates, the document with the smallest id; those without an id stay."""
+    found = near_duplicates.groups(docs).select(F.col("doc_id").alias("_id"), "class_id")
+    kept = found.where(F.col("_id") == F.col("class_id")).select(F.col("_id").alias("doc_id")).distinct()
+    once = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(docs.where(F.col("doc_id").isNull()))
+
+
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents without passages that occur more than once; a character cut in two goes as a whole."""
+    cut = repeated_text.without_spans(docs, repeated_text.repeated_spans(docs))
+    text = F.when(F.col("text").isNotNull(), F.regexp_replace(F.decode("kept", "UTF-8"), "\ufffd", ""))
+    return cut.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))).select(*docs.columns)
