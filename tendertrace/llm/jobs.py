@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertrace.llm import near_duplicates, nearest, packing, quality_model, quality_rules, repeated_text, sentence_pieces, url_filter, web_archives
+from tendertrace.llm import language_model, near_duplicates, nearest, packing, quality_model, quality_rules, repeated_text, sentence_pieces, url_filter, web_archives
 from tendertrace.llm.frames import fresh
 from tendertrace.plans.workspace import run_dir, stored
 from tendertrace.sources.tables import table_path
@@ -112,6 +112,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, root: str, part_bytes: int = 24 << 20) -> DataFrame:
+    """Log probabilities of every document under a model of nine tenths of them."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    unseen = F.coalesce(held_out(0, 10), F.lit(False))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    model = language_model.fit(docs.where(~unseen), parts=8 + size // part_bytes)
+    return language_model.scored(docs, model).select(
+        "doc_id", unseen.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score",
+    )
+
+
 # Stages of the corpus pipeline: each takes the documents that are left and the data folder.
 
 
