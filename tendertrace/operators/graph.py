@@ -1,32 +1,24 @@
 """Co-bidding graph: supplier pairs that enter the same tenders, and their groups.
 
-Pairs are found with prefix filtering (an exact set-similarity join
-technique) rather than by expanding every pair inside every tender:
-
-* Tenders are ordered globally from the least to the most entered.
-* Two suppliers sharing at least ``c`` tenders must share a tender among the
-  first ``|T| - c + 1`` tenders of each one's ordered set (its *prefix*). So
-  each supplier drops its ``c - 1`` most entered tenders before candidate
-  pairs are generated, and the most crowded tenders - where all-pairs
-  expansion would explode - almost never take part.
-* Each candidate pair is then verified exactly by counting its shared tenders
-  from the side with fewer tenders.
-
-Groups are connected components, found by iterative min-label propagation.
-Each round is written to the work folder, which cuts the lineage and lets a
-restarted job resume from files instead of recomputing every round.
+Pairs are counted directly: the suppliers of each tender are paired, and pairs are added up with partial
+aggregates. Suppliers that entered too few tenders to reach the wanted number are left out first. The
+work is the number of (tender, pair) combinations, which the counts need in any case.
+
+Groups are connected components of the pairs.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendertrace.plans.workspace import stored
 from tendertrace.schemas import NO_TENDER, TK
 
 
+SPREAD = 4  # tasks that share the pairs of one tender
+
+
 def tender_incidence(participantes: DataFrame) -> DataFrame:
     """Distinct (tender, supplier) participations, placeholder tender excluded."""
     return (
@@ -37,16 +29,6 @@ def tender_incidence(participantes: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(incidence: DataFrame, min_common: int) -> DataFrame:
-    freq = incidence.groupBy(*TK).agg(F.count(F.lit(1)).alias("_f"))
-    ranked = incidence.join(freq, TK, "inner").withColumn("_o", F.struct("_f", *TK))
-    remaining = ranked
-    for _ in range(min_common - 1):
-        top = remaining.groupBy("_s").agg(F.max("_o").alias("_o"))
-        remaining = remaining.join(top, ["_s", "_o"], "left_anti")
-    return remaining.select(*TK, "_s")
-
-
 def cobidding_pairs(participantes: DataFrame, min_common: int = 3) -> DataFrame:
     """Unordered supplier pairs sharing at least ``min_common`` distinct tenders.
 
@@ -55,24 +37,17 @@ def cobidding_pairs(participantes: DataFrame, min_common: int = 3) -> DataFrame:
     """
     inc = tender_incidence(participantes)
     sizes = inc.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"))
-    prefix = _prefixes(inc, min_common)
-    left = prefix.select(*TK, F.col("_s").alias("a"))
-    right = prefix.select(*TK, F.col("_s").alias("b"))
-    candidates = left.join(right, TK, "inner").where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    sized = (
-        candidates.join(sizes.select(F.col("_s").alias("a"), F.col("_n").alias("qt_A")), "a")
-        .join(sizes.select(F.col("_s").alias("b"), F.col("_n").alias("qt_B")), "b")
-        .where((F.col("qt_A") >= min_common) & (F.col("qt_B") >= min_common))
+    enough = sizes.where(F.col("_n") >= min_common)
+    known = inc.join(enough, "_s")
+    # A tender with very many entrants is dealt over several tasks by the second supplier.
+    dealt = lambda name, n: [*TK, F.col("_s").alias(name), F.col("_n").alias(n)]
+    salt = F.pmod(F.xxhash64("_s"), F.lit(SPREAD))
+    left = known.select(*dealt("a", "qt_A"), F.explode(F.array(*map(F.lit, range(SPREAD)))).cast("long").alias("_salt"))
+    right = known.select(*dealt("b", "qt_B"), salt.cast("long").alias("_salt"))
+    counted = (
+        left.join(right, [*TK, "_salt"]).where(F.col("a") < F.col("b"))
+        .groupBy("a", "b", "qt_A", "qt_B").agg(F.count(F.lit(1)).alias("qt_Comuns"))
     )
-    a_smaller = F.col("qt_A") <= F.col("qt_B")
-    oriented = sized.select(
-        "a", "b", "qt_A", "qt_B",
-        F.when(a_smaller, F.col("a")).otherwise(F.col("b")).alias("_x"),
-        F.when(a_smaller, F.col("b")).otherwise(F.col("a")).alias("_y"),
-    )
-    expanded = oriented.join(inc.withColumnRenamed("_s", "_x"), "_x", "inner")
-    shared = expanded.join(inc.withColumnRenamed("_s", "_y"), ["_y", *TK], "left_semi")
-    counted = shared.groupBy("a", "b", "qt_A", "qt_B").agg(F.count(F.lit(1)).alias("qt_Comuns"))
     return counted.where(F.col("qt_Comuns") >= min_common).select(
         F.col("a").alias("fornecedor_a"),
         F.col("b").alias("fornecedor_b"),
@@ -83,44 +58,38 @@ def cobidding_pairs(participantes: DataFrame, min_common: int = 3) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, work_dir: str, src: str = "src", dst: str = "dst") -> DataFrame:
+def connected_components(edges: DataFrame, job: str, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex of its component.
 
-    ``edges`` holds (``src``, ``dst``) rows of comparable ids; isolated
-    vertices do not appear. Each round replaces a vertex's label by the
-    smallest label among itself and its neighbours; it stops when no label
-    changes, which takes as many rounds as the longest shortest path. Rounds
-    are materialised under ``work_dir`` (a shared folder); the result does not
-    depend on the order of rounds or rows.
+    ``edges`` holds (``src``, ``dst``) rows of comparable ids; isolated vertices do not appear. Returns
+    ``vertex`` and ``component``. Two steps alternate until nothing changes. The large step links each
+    vertex's larger neighbours to the smallest vertex around it, the small step links its smaller
+    neighbours to that one. Chains halve with every round, so rounds grow with the logarithm of the
+    longest path, and the number of edges never grows. Minima are partial aggregates joined back, so a
+    vertex with very many neighbours is not gathered in one task. Each round is stored in the shared
+    folder under ``job``, which cuts the lineage.
     """
-    spark = edges.sparkSession
-    base = f"{work_dir.rstrip('/')}/components-{uuid.uuid4().hex}"
-    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
-    ).where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))).distinct()
-    both.write.mode("overwrite").parquet(f"{base}/edges")
-    links = spark.read.parquet(f"{base}/edges")
-    labels = links.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label"))
-    round_ = 0
+    u, v = F.col("u"), F.col("v")
+    links = stored(
+        edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+        .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (u != v)).distinct(), job
+    )
+    state = None
     while True:
-        path = f"{base}/labels-{round_}"
-        labels.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-        spread = links.join(current.withColumnRenamed("u", "v").withColumnRenamed("label", "_l"), "v").groupBy("u").agg(
-            F.min("_l").alias("_l")
-        )
-        proposed = current.join(spread, "u", "left").select(
-            "u", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"),
-            (F.col("_l") < F.col("label")).alias("_changed"),
-        )
-        if proposed.where(F.col("_changed")).limit(1).count() == 0:
-            return current.select(F.col("u").alias("vertex"), F.col("label").alias("component"))
-        labels = proposed.select("u", "label")
-        round_ += 1
+        found = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if found == state:
+            return links.select(u.alias("vertex"), v.alias("component")).union(links.select(v, v).distinct())
+        state = found
+        both = links.union(links.select("v", "u"))
+        around = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        large = both.where(v > u).join(around, "u").select(v.alias("u"), F.col("m").alias("v")).distinct()
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(smallest, "u").where(v != F.col("m")).select("v", "m").union(smallest)
+        links = stored(small.toDF("u", "v").distinct(), job)
 
 
 def cobidding_components(
-    participantes: DataFrame, work_dir: str, min_common: int = 3, min_jaccard: float = 0.5
+    participantes: DataFrame, min_common: int = 3, min_jaccard: float = 0.5
 ) -> DataFrame:
     """Groups of suppliers linked by co-bidding pairs with Jaccard index >= ``min_jaccard``.
 
@@ -128,7 +97,7 @@ def cobidding_components(
     its component and ``qt_Membros`` the component's size.
     """
     pairs = cobidding_pairs(participantes, min_common).where(F.col("jaccard") >= min_jaccard)
-    comp = connected_components(pairs, work_dir, "fornecedor_a", "fornecedor_b")
+    comp = connected_components(pairs, "cobidding-components", "fornecedor_a", "fornecedor_b")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("qt_Membros"))
     return comp.join(sizes, "component", "inner").select(
         F.col("vertex").alias("nu_CPFCNPJ"), F.col("component").alias("id_Grupo"), "qt_Membros"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tendertrace.operators import graph
-from tendertrace.plans.workspace import run_dir
 from tendertrace.sources import tables
 
 
@@ -31,8 +30,6 @@ FROM c JOIN n na ON na.nu_CPFCNPJ = c.fornecedor_a JOIN n nb ON nb.nu_CPFCNPJ =
 def cobidding_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of suppliers linked by co-bidding pairs with a Jaccard index of at least 0.5.
 
-    Label-propagation rounds are written under a new folder of the session's
-    shared checkpoint directory, which cuts the lineage between rounds.
+    The rounds are stored in the session's shared folder, which cuts the lineage between them.
     """
-    work = run_dir(spark, "cobidding_components")
-    return graph.cobidding_components(tables(spark, root).participantes, work, 3, 0.5)
+    return graph.cobidding_components(tables(spark, root).participantes, 3, 0.5)

@@ -41,17 +41,17 @@ def test_pairs_match_brute_force(spark):
         assert abs(r.jaccard - r.qt_Comuns / (r.qt_A + r.qt_B - r.qt_Comuns)) < 1e-12
 
 
-def test_components_label_with_the_smallest_member(spark, tmp_path):
+def test_components_label_with_the_smallest_member(spark):
     edges = [("e", "f"), ("d", "e"), ("c", "d"), ("b", "c"), ("a", "b"), ("x", "y"), ("z", "y")]
     df = spark.createDataFrame(edges, "src string, dst string")
-    out = {r.vertex: r.component for r in graph.connected_components(df, str(tmp_path / "cc")).collect()}
+    out = {r.vertex: r.component for r in graph.connected_components(df, "test").collect()}
     assert out == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "f": "a", "x": "x", "y": "x", "z": "x"}
     shuffled = spark.createDataFrame(list(reversed(edges)), "src string, dst string").repartition(3)
-    again = {r.vertex: r.component for r in graph.connected_components(shuffled, str(tmp_path / "cc2")).collect()}
+    again = {r.vertex: r.component for r in graph.connected_components(shuffled, "test").collect()}
     assert again == out
 
 
-def test_cobidding_components_group_similar_suppliers(spark, tmp_path):
+def test_cobidding_components_group_similar_suppliers(spark):
     rows = []
     for t in range(4):
         for s in ["P1", "P2", "P3"]:
@@ -59,5 +59,16 @@ def test_cobidding_components_group_similar_suppliers(spark, tmp_path):
                          "dt_Ano": 2015, "nu_CPFCNPJ": s})
     rows.append({"cd_UGestora": "000002", "nu_Licitacao": "000992015", "tp_Licitacao": 1, "dt_Ano": 2015,
                  "nu_CPFCNPJ": "LONE"})
-    out = graph.cobidding_components(table(spark, "participantes", rows), str(tmp_path / "g"))
+    out = graph.cobidding_components(table(spark, "participantes", rows))
     assert sorted(tuple(r) for r in out.collect()) == [("P1", "P1", 3), ("P2", "P1", 3), ("P3", "P1", 3)]
+
+
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    keep = graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, job: rounds.append(job) or keep(df, job))
+    order = random.Random(3).sample(range(300), 300)
+    chain = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "src long, dst long")
+    out = {r.vertex: r.component for r in graph.connected_components(chain, "test").collect()}
+    assert out == dict.fromkeys(range(300), 0)
+    assert len(rounds) <= 12
