@@ -164,10 +164,11 @@ def groups(
     gathered = connected_components(met.join(least, ["tree", "prefix"]).select("text_id", "least"), "near-duplicate-candidates", "text_id", "least")
     sizes = gathered.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     members = gathered.join(sizes, "component").select(F.col("vertex").alias("doc"), "component", "blocks")
+    # Both sides grow with the corpus, so the join is the same at every size.
     # Small groups share tasks; a larger one has a task for each pair of its blocks.
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     dealt = (
-        docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).join(members, "doc")
+        docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).join(members.hint("merge"), "doc")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
