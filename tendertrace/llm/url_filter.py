@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.llm.frames import fresh
+from tendertrace.plans.workspace import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -66,6 +67,8 @@ def reputation(outcomes: DataFrame, host: str, bad: str, deviations: float = 2.0
         F.count(bad).cast("double").alias("n"), F.coalesce(F.sum(F.col(bad).cast("double")), F.lit(0.0)).alias("k")
     ).withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
 
+    hosts = stored(hosts, "host-outcomes")  # all levels are sums of these counts
+
     totals = lambda df, *keys: df.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     domains = totals(hosts, "suffix", "domain")
     suffixes = totals(domains, "suffix")
