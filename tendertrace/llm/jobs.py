@@ -159,4 +159,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -
     """The documents without passages that occur more than once; a character cut in two goes as a whole."""
     cut = repeated_text.without_spans(docs, repeated_text.repeated_spans(docs))
     text = F.when(F.col("text").isNotNull(), F.regexp_replace(F.decode("kept", "UTF-8"), "\ufffd", ""))
-    return cut.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))).select(*docs.columns)
+    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
