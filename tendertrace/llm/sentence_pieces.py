@@ -29,7 +29,7 @@ UNKNOWN_PENALTY = 10.0
 class PieceModel:
     """The pieces of a model file with byte pieces, ready to encode and decode."""
 
-    def __init__(self, model_file: str, remembered: int = 300_000):
+    def __init__(self, model_file: str, remembered: int = 600_000):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         self.automaton, self.text_of, self.byte_ids, worst = ahocorasick.Automaton(), {}, {}, 0.0
@@ -46,6 +46,7 @@ class PieceModel:
             raise ValueError("the model has no pieces for single bytes, so it can't restore every text")
         self.automaton.make_automaton()
         self.unknown = worst - UNKNOWN_PENALTY
+        self.single = {w for w in self.automaton.keys() if len(w) == 1}
         # No piece goes on after a word or across a line break, so such parts are encoded apart and remembered.
         if any(re.search(f"[^{SPACE}]{SPACE}|\n", w) for w in self.automaton.keys()):
             raise ValueError("the model has pieces that reach over the end of a word")
@@ -53,6 +54,24 @@ class PieceModel:
 
     def best(self, part: str) -> list[int]:
         """The best pieces of a text whose blanks are written as ``SPACE``."""
+        if not self.single.issuperset(part):
+            return self.best_with_bytes(part)
+        n = len(part)
+        score, start, piece = [0.0] + [-np.inf] * n, [0] * (n + 1), [0] * (n + 1)
+        for last, (length, i, gain) in self.automaton.iter(part):
+            end = last + 1
+            total = score[end - length] + gain
+            if total > score[end]:
+                score[end], start[end], piece[end] = total, end - length, i
+        ids = []
+        while n:
+            ids.append(piece[n])
+            n = start[n]
+        ids.reverse()
+        return ids
+
+    def best_with_bytes(self, part: str) -> list[int]:
+        """The same for a text with characters that are no pieces themselves."""
         n = len(part)
         score, start, piece = [0.0] + [-np.inf] * n, [0] * (n + 1), [-1] * (n + 1)
         single, done = [False] * (n + 1), 0
@@ -87,9 +106,9 @@ class PieceModel:
         for part in self.parts.findall(f" {text}"):
             found = known.get(part)
             if found is None:
-                sign = [self.byte_ids[b] for b in SPACE.encode()]
-                pieces = [self.best(x.replace(" ", SPACE)) for x in part.split(SPACE)]
-                found = [*pieces[0], *(i for p in pieces[1:] for i in (*sign, *p))]
+                found, *others = [self.best(x.replace(" ", SPACE)) for x in part.split(SPACE)]
+                for more in others:  # the text has the sign itself
+                    found = [*found, *(self.byte_ids[b] for b in SPACE.encode()), *more]
                 if len(known) >= self.remembered:
                     known.clear()
                 known[part] = found
