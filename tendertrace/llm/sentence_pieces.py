@@ -29,10 +29,10 @@ UNKNOWN_PENALTY = 10.0
 class PieceModel:
     """The pieces of a model file with byte pieces, ready to encode and decode."""
 
-    def __init__(self, model_file: str, remembered: int = 600_000):
+    def __init__(self, model_file: str, remembered: int = 1_000_000):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
-        self.automaton, self.text_of, self.byte_ids, worst = ahocorasick.Automaton(), {}, {}, 0.0
+        self.automaton, self.text_of, self.byte_ids, worst = ahocorasick.Automaton(), [b""] * len(ids), {}, 0.0
         for i in ids:
             piece = model.id_to_piece(i)
             if model.is_byte(i):
