@@ -200,10 +200,11 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     return again.unionByName(partly).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-def without_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text", characters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).
 
-    Null texts are empty. Columns of ``docs`` with these names are replaced.
+    With ``characters``, a character that loses a byte goes as a whole, so what is kept is text again. Null
+    texts are empty. Columns of ``docs`` with these names are replaced.
     """
     names = {"kept": T.BinaryType(), "n_bytes": T.LongType(), "n_removed": T.LongType(), "n_spans": T.LongType()}
     frame = docs.drop(*names)
@@ -219,6 +220,9 @@ def without_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text:
                     np.add.at(depth, [max(0, s["start"]) for s in removed], 1)
                     np.add.at(depth, [min(len(raw), s["stop"]) for s in removed], -1)
                 gone = np.cumsum(depth)[:-1] > 0
+                if characters and gone.any():
+                    first = np.flatnonzero(raw & 0xC0 != 0x80)
+                    gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(raw))))
                 runs = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0]))
                 found.append((raw[~gone].tobytes(), len(raw), int(gone.sum()), runs))
             values = [pa.array(x, t) for x, t in zip(zip(*found, strict=True), (pa.binary(), *[pa.int64()] * 3), strict=True)]
