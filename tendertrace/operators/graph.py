@@ -42,8 +42,8 @@ def cobidding_pairs(participantes: DataFrame, min_common: int = 3) -> DataFrame:
     # A tender with very many entrants is dealt over several tasks by the second supplier.
     dealt = lambda name, n: [*TK, F.col("_s").alias(name), F.col("_n").alias(n)]
     salt = F.pmod(F.xxhash64("_s"), F.lit(SPREAD))
-    left = known.select(*dealt("a", "qt_A"), F.explode(F.array(*map(F.lit, range(SPREAD)))).cast("long").alias("_salt"))
-    right = known.select(*dealt("b", "qt_B"), salt.cast("long").alias("_salt"))
+    left = known.select(*dealt("a", "qt_A"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_salt"))
+    right = known.select(*dealt("b", "qt_B"), salt.cast("int").alias("_salt"))
     counted = (
         left.join(right, [*TK, "_salt"]).where(F.col("a") < F.col("b"))
         .groupBy("a", "b", "qt_A", "qt_B").agg(F.count(F.lit(1)).alias("qt_Comuns"))
