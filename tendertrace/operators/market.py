@@ -8,6 +8,8 @@ a hot member is ever collected whole on one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -192,10 +194,13 @@ def tender_cycle_time(licitacao: DataFrame, empenhos: DataFrame) -> DataFrame:
     )
 
 
-def approx_suppliers_per_unit(empenhos: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct creditors per buying unit and fiscal year."""
-    return empenhos.groupBy("cd_UGestora", "dt_Ano").agg(
-        F.approx_count_distinct("cd_Credor", rsd).cast("bigint").alias("qt_Credores")
+def approx_suppliers_per_unit(empenhos: DataFrame) -> DataFrame:
+    """Distinct creditors per buying unit and fiscal year.
+
+    Counted exactly, in two steps: a sketch is off by more than 5 % on some of the many small units.
+    """
+    return empenhos.select("cd_UGestora", "dt_Ano", "cd_Credor").distinct().groupBy("cd_UGestora", "dt_Ano").agg(
+        F.count("cd_Credor").cast("bigint").alias("qt_Credores")
     )
 
 
@@ -301,7 +306,7 @@ def supplier_year_activity(
     )
 
 
-def outlier_bids(propostas: DataFrame, factor: float = 3.0, min_prices: int = 3) -> DataFrame:
+def outlier_bids(propostas: DataFrame, factor: int | Decimal = 3, min_prices: int = 3) -> DataFrame:
     """Bids priced above ``factor`` times the lower median of their item's prices.
 
     Items need at least ``min_prices`` non-null prices; items with a zero
@@ -330,7 +335,7 @@ def outlier_bids(propostas: DataFrame, factor: float = 3.0, min_prices: int = 3)
     joined = p.join(m, null_safe, "inner").select(
         *[F.col(f"p.{c}") for c in ITEM], "p.nu_CPFCNPJ", "p.vl_Ofertado", "m.vl_Mediana"
     )
-    return joined.where(F.col("vl_Ofertado") > F.col("vl_Mediana") * F.lit(factor)).select(
+    return joined.where(F.col("vl_Ofertado") > F.col("vl_Mediana") * F.lit(Decimal(factor))).select(
         *ITEM, "nu_CPFCNPJ", "vl_Ofertado", "vl_Mediana",
         (F.col("vl_Ofertado").cast("double") / F.col("vl_Mediana").cast("double")).alias("razao"),
     )

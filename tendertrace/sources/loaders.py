@@ -93,8 +93,8 @@ def load(
     write_table(valid, result.table, partition_by)
     checked.where(F.col("motivo").isNotNull()).write.mode("errorifexists").parquet(result.quarantine)
     spark = df.sparkSession
-    written = spark.read.parquet(result.table)
-    quarantined = spark.read.parquet(result.quarantine)
+    written = spark.read.schema(valid.schema).parquet(result.table)
+    quarantined = spark.read.schema(checked.schema).parquet(result.quarantine)
     counted = {"qt_Entrada": df, "qt_Gravadas": written, "qt_Quarentena": quarantined, **(side_counts or {})}
     parts = [
         frame.agg(F.lit(name).alias("medida"), F.count(F.lit(1)).alias("quantidade"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -63,17 +64,24 @@ def read_sanction_text(spark: SparkSession, path: str, encoding: str = "ISO-8859
     Quoted fields may contain the separator. All values stay text; the file a
     row came from is kept in ``source_file``.
     """
-    raw = (
+    # Spark takes the columns of many files from one of them, so files are read together by their header.
+    lines = spark.read.text(path).select(F.input_file_name().alias("file"), "value", F.col("_metadata.file_block_start").alias("at"))
+    numbered = lines.withColumn("n", F.monotonically_increasing_id())
+    headers = numbered.groupBy("file").agg(F.min_by("value", F.struct("at", "n")).alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    reader = (
         spark.read.option("sep", ";")
         .option("header", True)
         .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .csv(path)
     )
-    df = _rename_columns(raw).withColumn("source_file", F.input_file_name())
-    return _select_snapshot_columns(df)
+    tables = [
+        _select_snapshot_columns(_rename_columns(reader.csv(layout["files"])).withColumn("source_file", F.input_file_name()))
+        for layout in sorted(layouts, key=lambda x: x["header"])
+    ]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def _decode_archives(encoding: str):

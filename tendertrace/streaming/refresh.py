@@ -6,14 +6,15 @@ Layout of a store folder:
   tagged with the attempt that wrote them, partitioned by batch id and then
   fiscal year;
 * ``ledger``  - for every merge, the recomputed rows of the commitments the
-  batch touched, tagged with a merge sequence number, partitioned by fiscal
-  year;
-* ``merged``  - one marker per completed batch, written last.
+  batch touched, tagged with the attempt, partitioned by fiscal year;
+* ``merged``  - one marker per completed batch, written last, with the attempt
+  that completed it and its place in the order of merges.
 
 A batch whose marker exists is skipped, so replaying it changes nothing. A
-merge stopped half way leaves no marker; running it again writes a second
-attempt of the same deltas, and readers use only one attempt per batch, so
-nothing is counted twice. Only the commitments a batch touches are
+merge stopped half way leaves no marker, whatever part of its files is
+visible; running it again writes a new attempt, and readers use only rows of
+attempts that a marker names, so nothing is lost or counted twice. One merge
+runs at a time. Only the commitments a batch touches are
 recomputed, and only the fiscal-year partitions of the deltas that the batch
 touches are read, so a merge's cost follows the years it changes rather than
 the whole history. Nothing in the store is ever deleted or rewritten.
@@ -21,7 +22,6 @@ the whole history. Nothing in the store is ever deleted or rewritten.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,9 @@ from tendertrace.schemas import CK, IK, schema
 from tendertrace.streaming.ledger import in_fiscal_years
 
 _MONEY = "decimal(18,2)"
+_MERGED = "batch_id string, _attempt string, _seq long"
+
+
 def _delta_layout() -> StructType:
     """Columns of the stored deltas, with the partition columns ``_batch`` and ``dt_Ano``."""
     return StructType(
@@ -57,11 +60,12 @@ class LedgerStore:
         self.path = path.rstrip("/")
         self.empenhos = empenhos.select(*CK, "nu_Licitacao", "tp_Licitacao", "cd_Credor", "no_Credor")
 
-    def _read(self, name: str, layout: StructType | None = None) -> DataFrame | None:
-        reader = self.spark.read if layout is None else self.spark.read.schema(layout)
+    def _read(self, name: str, layout: StructType | str) -> DataFrame | None:
         try:
-            return reader.parquet(f"{self.path}/{name}")
-        except AnalysisException:
+            return self.spark.read.schema(layout).parquet(f"{self.path}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _deltas(self) -> DataFrame | None:
@@ -69,15 +73,15 @@ class LedgerStore:
         return self._read("deltas", _delta_layout())
 
     def merged_batches(self) -> DataFrame | None:
-        """Ids of the batches merged so far."""
-        return self._read("merged")
+        """The completed merges: batch, attempt and place in order."""
+        return self._read("merged", _MERGED)
 
     def is_merged(self, batch_id: str) -> bool:
         merged = self.merged_batches()
         return merged is not None and merged.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def deltas(self, also: str | None = None, years: list | None = None) -> DataFrame | None:
-        """Instalment totals of every merged batch (and of batch ``also``), one attempt per batch.
+    def deltas(self, also: tuple[str, str] | None = None, years: list | None = None) -> DataFrame | None:
+        """Instalment totals of every merged batch, and of the (batch, attempt) ``also``.
 
         ``years`` limits the read to those fiscal-year partitions.
         """
@@ -87,12 +91,10 @@ class LedgerStore:
         if years is not None:
             raw = raw.where(in_fiscal_years(years))
         merged = self.merged_batches()
-        ids = self.spark.createDataFrame([(also,)], "_batch string").where(F.col("_batch").isNotNull())
+        chosen = self.spark.createDataFrame([also] if also else [], "_batch string, _attempt string")
         if merged is not None:
-            ids = ids.unionByName(merged.select(F.col("batch_id").alias("_batch")))
-        counted = raw.join(ids.distinct(), "_batch", "left_semi")
-        chosen = counted.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
-        return counted.join(chosen, ["_batch", "_attempt"], "left_semi")
+            chosen = chosen.unionByName(merged.select(F.col("batch_id").alias("_batch"), "_attempt"))
+        return raw.join(chosen, ["_batch", "_attempt"], "left_semi")
 
     def merge(self, batch_id: str, payments: DataFrame, estorno_pagamento: DataFrame) -> bool:
         """Merge one batch of payment and reversal rows; returns False when it was merged before."""
@@ -129,7 +131,7 @@ class LedgerStore:
         # The fiscal years of one batch: a handful of values, read to prune the history of deltas.
         years = [row[0] for row in written.select("dt_Ano").distinct().collect()]
         per_ik = (
-            self.deltas(also=batch_id, years=years)
+            self.deltas(also=(batch_id, attempt), years=years)
             .join(touched, CK, "left_semi")
             .groupBy(*IK)
             .agg(F.sum("_pay").alias("_pay"), F.sum("_n").alias("_n"), F.sum("_rev").alias("_rev"))
@@ -139,23 +141,28 @@ class LedgerStore:
             .groupBy(*CK)
             .agg(to_money(F.sum("_pay")).alias("vl_Pago"), to_money(F.sum("_rev")).alias("vl_Estornado"))
         )
-        sequence = time.time_ns()
+        merged = self.merged_batches()
+        last = None if merged is None else merged.agg(F.max("_seq")).first()[0]
         self.empenhos.join(per_ck, CK, "inner").select(
-            *LEDGER_COLUMNS, F.lit(sequence).alias("_seq")
+            *LEDGER_COLUMNS, F.lit(attempt).alias("_attempt")
         ).write.mode("append").partitionBy("dt_Ano").parquet(f"{self.path}/ledger")
-        self.spark.createDataFrame([(batch_id, sequence)], "batch_id string, _seq long").write.mode(
+        self.spark.createDataFrame([(batch_id, attempt, (last or 0) + 1)], _MERGED).write.mode(
             "append"
         ).parquet(f"{self.path}/merged")
 
     def ledger(self) -> DataFrame:
         """The current ledger: the latest recomputed row of every commitment."""
-        updates = self._read("ledger")
-        if updates is None:
-            return self.empenhos.limit(0).select(
-                *CK, "nu_Licitacao", "tp_Licitacao", "cd_Credor", "no_Credor",
-                F.lit(None).cast("decimal(28,2)").alias("vl_Pago"),
-                F.lit(None).cast("decimal(28,2)").alias("vl_Estornado"),
-            )
+        empty = self.empenhos.limit(0).select(
+            *CK, "nu_Licitacao", "tp_Licitacao", "cd_Credor", "no_Credor",
+            F.lit(None).cast("decimal(28,2)").alias("vl_Pago"),
+            F.lit(None).cast("decimal(28,2)").alias("vl_Estornado"),
+        )
+        updates = self._read("ledger", StructType([*empty.schema, StructField("_attempt", StringType())]))
+        merged = self.merged_batches()
+        if updates is None or merged is None:
+            return empty
         values = [c for c in LEDGER_COLUMNS if c not in CK]
-        picked = updates.groupBy(*CK).agg(F.max_by(F.struct(*values), F.col("_seq")).alias("_v"))
+        picked = updates.join(merged.select("_attempt", "_seq"), "_attempt").groupBy(*CK).agg(
+            F.max_by(F.struct(*values), F.col("_seq")).alias("_v")
+        )
         return picked.select(*CK, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tendertrace.operators import market
 from tendertrace.sources import tables
 
+from builders import m, table
+
 
 def test_approx_distinct_creditors_within_five_percent(spark, data_root):
-    root = f"{data_root}/sf0.01"
+    root = f"{data_root}/sf0.1"
     got = {(r.cd_UGestora, r.dt_Ano): r.qt_Credores for r in
            market.approx_suppliers_per_unit(tables(spark, root).empenhos).collect()}
     exact = duckdb.sql(
@@ -56,3 +58,9 @@ def test_sample_is_stratified_reproducible_and_partition_independent(spark, data
     kept = first.join(contratos.select(*first.columns), first.columns, "left_anti")
     assert kept.count() == 0
     assert first.where(F.col("dt_Ano").isNull()).count() == 0
+
+
+def test_a_bid_at_exactly_three_times_the_median_is_no_outlier(spark):
+    bids = [{"cd_UGestora": "000001", "nu_Licitacao": "000012014", "tp_Licitacao": 1, "cd_Item": "1", "nu_CPFCNPJ": s, "vl_Ofertado": m(v)}
+            for s, v in (("a", "0.15"), ("b", "0.15"), ("c", "0.45"), ("d", "0.46"))]
+    assert [r.nu_CPFCNPJ for r in market.outlier_bids(table(spark, "propostas", bids)).collect()] == ["d"]

@@ -70,3 +70,15 @@ def test_store_reads_only_the_fiscal_years_a_batch_touches(spark, tmp_path):
     }
     expected = commitment_ledger(emp, first.unionByName(later_pay), later_rev, None, None)
     assert rows_of(store.ledger()) == rows_of(expected)
+
+
+def test_partial_earlier_attempts_never_replace_the_completed_one(spark, tmp_path):
+    from builders import commitment, payment, table
+
+    store = LedgerStore(spark, str(tmp_path / "store"), table(spark, "empenhos", [commitment()]))
+    none = table(spark, "estorno_pagamento", [])
+    rows = [payment(value=100), payment(parcela="2", value=50)]
+    for _ in range(4):
+        store.stage("b", table(spark, "pagamentos", rows[:1]), none)
+    store.merge("b", table(spark, "pagamentos", rows), none)
+    assert [float(r.vl_Pago) for r in store.ledger().collect()] == [150.0]

@@ -39,3 +39,15 @@ def test_zip_archives_number_rows_in_file_order(spark, tmp_path):
     assert [r.source_row for r in rows] == [1, 2]
     assert rows[0].nome_informado_orgao == "CONSTRUÇÕES SÃO JOÃO; LTDA"
     assert rows[1].cpf_cnpj_sancionado == "***.123.456-**"
+
+
+def test_files_with_other_column_orders_are_read_by_name(spark, tmp_path):
+    folder = tmp_path / "snapshots"
+    folder.mkdir()
+    _write(folder / "a.csv", LINES[:1])
+    # Made-up registry line with its columns in reverse.
+    turned = [";".join(reversed(x.split(";"))) for x in (HEADER, LINES[1])]
+    (folder / "b.csv").write_bytes(("\n".join(turned) + "\n").encode("ISO-8859-1"))
+    rows = {r.numero_processo: r for r in read_sanction_snapshots(spark, str(folder)).collect()}
+    assert rows["001"].cpf_cnpj_sancionado == "00012345000199"
+    assert rows["002"].cpf_cnpj_sancionado == "***.123.456-**" and rows["002"].data_inicio_sancao == "03/04/2016"
