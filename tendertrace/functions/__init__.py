@@ -2,7 +2,7 @@
 
 from tendertrace.functions.aggregates import null_count, strict_min, strict_sum, to_money
 from tendertrace.functions.dates import br_date, year_at
-from tendertrace.functions.text import municipality, normalise_name, strip_blank, trim_ws
+from tendertrace.functions.text import municipality, normalise_name, strip_blank, trim_ws, without_accents
 
 __all__ = [
     "br_date",
@@ -14,5 +14,6 @@ __all__ = [
     "strip_blank",
     "to_money",
     "trim_ws",
+    "without_accents",
     "year_at",
 ]

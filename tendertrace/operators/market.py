@@ -126,23 +126,20 @@ def winner_bid_rank(winners: DataFrame, propostas: DataFrame) -> DataFrame:
 
     ``posicao`` on an item is 1 + the number of other suppliers whose lowest
     bid is strictly lower, so a winner is first exactly when its lowest bid
-    equals the item's lowest bid. That needs only the item minimum (an
-    aggregate, reduced before the shuffle), never a sort of an item's bids.
+    equals the item's lowest bid. Bids are read once and reduced to one row per
+    item and supplier before the item's minimum is taken over them.
     """
     lowest = (
         propostas.where(F.col("vl_Ofertado").isNotNull())
         .groupBy(*ITEM, "nu_CPFCNPJ")
         .agg(F.min("vl_Ofertado").alias("_m"))
+        .withColumn("_floor", F.min("_m").over(Window.partitionBy(*ITEM)))
     )
-    floor = lowest.groupBy(*ITEM).agg(F.min("_m").alias("_floor"))
     wins = winners.select(*TK, F.col("cd_Credor").alias("nu_CPFCNPJ")).distinct()
-    mine = lowest.join(wins, [*TK, "nu_CPFCNPJ"], "left_semi").alias("w")
-    f = floor.alias("f")
-    same_item = [F.col(f"w.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ITEM]
-    first = F.when(F.col("w._m") == F.col("f._floor"), 1).otherwise(0)
+    first = F.when(F.col("_m") == F.col("_floor"), 1).otherwise(0)
     return (
-        mine.join(f, same_item, "inner")
-        .groupBy(*[F.col(f"w.{c}").alias(c) for c in TK], F.col("w.nu_CPFCNPJ").alias("cd_Credor"))
+        lowest.join(wins, [*TK, "nu_CPFCNPJ"], "left_semi")
+        .groupBy(*TK, F.col("nu_CPFCNPJ").alias("cd_Credor"))
         .agg(F.count(F.lit(1)).alias("qt_Itens"), F.sum(first).alias("qt_Primeiro"))
         .select(
             *TK, "cd_Credor",
@@ -156,22 +153,17 @@ def winner_bid_rank(winners: DataFrame, propostas: DataFrame) -> DataFrame:
 def supplier_canonical_names(empenhos: DataFrame) -> DataFrame:
     """One display name per creditor: its most used normalised spelling (ties: smallest text).
 
-    ``qt_Grafias`` counts the distinct raw spellings.
+    ``qt_Grafias`` counts the distinct raw spellings; a creditor without any name has none and a NULL name.
     """
     raw = (
-        empenhos.where(F.col("no_Credor").isNotNull())
-        .groupBy("cd_Credor", "no_Credor")
+        empenhos.groupBy("cd_Credor", "no_Credor")
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_norm", normalise_name("no_Credor"))
     )
-    per_norm = raw.groupBy("cd_Credor", "_norm").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_raw"))
-    named = per_norm.groupBy("cd_Credor").agg(
-        F.min_by("_norm", F.struct((-F.col("_n")).alias("a"), F.col("_norm").alias("b"))).alias("no_Canonico"),
-        F.sum("_raw").cast("bigint").alias("qt_Grafias"),
-    )
-    creditors = empenhos.select("cd_Credor").distinct()
-    return creditors.join(named, "cd_Credor", "left").select(
-        "cd_Credor", "no_Canonico", F.coalesce(F.col("qt_Grafias"), F.lit(0)).cast("bigint").alias("qt_Grafias")
+    per_norm = raw.groupBy("cd_Credor", "_norm").agg(F.sum("_n").alias("_n"), F.count("no_Credor").alias("_raw"))
+    most_used = F.when(F.col("_norm").isNotNull(), F.struct((-F.col("_n")).alias("a"), F.col("_norm").alias("b")))
+    return per_norm.groupBy("cd_Credor").agg(
+        F.min_by("_norm", most_used).alias("no_Canonico"), F.sum("_raw").cast("bigint").alias("qt_Grafias")
     )
 
 
@@ -227,18 +219,20 @@ def contract_sample_by_year(contratos: DataFrame, fraction: float = 0.01, seed:
     """A reproducible stratified sample of about ``fraction`` of each signing year's contracts.
 
     A row is kept when a seeded hash of its content falls below ``fraction``;
-    the row with the smallest hash of each year is always kept, so every year
-    with contracts contributes. The same input and seed give the same rows,
-    whatever the partitioning.
+    of the other rows of each year the one with the smallest hash is kept too,
+    so every year with contracts contributes. The same input and seed give the
+    same rows, whatever the partitioning. Rows are read and grouped once:
+    sampled rows by content, all others by year.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in contratos.columns])
-    hashed = contratos.select(*SAMPLE_COLUMNS, h.alias("_h")).withColumn(
+    hashed = contratos.select(*SAMPLE_COLUMNS, F.xxhash64(F.lit(seed), *SAMPLE_COLUMNS).alias("_h")).withColumn(
         "_u", F.abs(F.col("_h") % 1_000_000_007) / F.lit(1_000_000_007.0)
     )
-    kept = hashed.where(F.col("_u") < fraction)
-    smallest = hashed.groupBy("dt_Ano").agg(F.min("_h").alias("_h"))
-    extra = hashed.join(smallest, ["dt_Ano", "_h"], "left_semi").where(F.col("_u") >= fraction)
-    return kept.unionByName(extra).select(*SAMPLE_COLUMNS)
+    sampled = F.col("_u") < fraction
+    grouped = hashed.groupBy("dt_Ano", F.when(sampled, F.col("_h")).alias("_sampled")).agg(
+        F.min_by(F.struct(*SAMPLE_COLUMNS), F.struct("_u", "_h")).alias("_row"), F.count(F.lit(1)).alias("_n")
+    )
+    copies = F.when(F.col("_sampled").isNotNull(), F.col("_n")).otherwise(1).cast("int")
+    return grouped.select(F.explode(F.array_repeat("_row", copies)).alias("_row")).select("_row.*")
 
 
 def monthly_spending_rollup(pagamentos: DataFrame) -> DataFrame:
@@ -306,30 +300,36 @@ def supplier_year_activity(
     )
 
 
+def lower_medians(counted: DataFrame, keys: list[str], min_prices: int = 1) -> DataFrame:
+    """The lower median price (``vl_Mediana``) per group of at least ``min_prices`` prices.
+
+    ``counted`` has one row per group and distinct price (``vl_Ofertado``) with
+    the number of its occurrences (``_c``). The median is the smallest price
+    whose running count reaches half of the group's prices, so the window sorts
+    distinct prices, however often each occurs.
+    """
+    ordered = Window.partitionBy(*keys).orderBy("vl_Ofertado")
+    running = counted.select(
+        "*",
+        F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
+        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    half = F.ceil(F.col("_n") / 2)
+    return running.where(
+        (F.col("_n") >= min_prices) & (F.col("_upto") >= half) & (F.col("_upto") - F.col("_c") < half)
+    ).select(*keys, F.col("vl_Ofertado").alias("vl_Mediana"))
+
+
 def outlier_bids(propostas: DataFrame, factor: int | Decimal = 3, min_prices: int = 3) -> DataFrame:
     """Bids priced above ``factor`` times the lower median of their item's prices.
 
     Items need at least ``min_prices`` non-null prices; items with a zero
     median are skipped. Prices are first counted per (item, price), which
-    collapses repeated prices before any shuffle; the lower median is then
-    the smallest price whose running count reaches half the item's prices,
-    found by a window over the item's distinct prices only.
+    collapses repeated prices before any shuffle.
     """
     priced = propostas.where(F.col("vl_Ofertado").isNotNull())
     counted = priced.groupBy(*ITEM, "vl_Ofertado").agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*ITEM).orderBy("vl_Ofertado")
-    whole = Window.partitionBy(*ITEM)
-    running = counted.select(
-        "*",
-        F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
-        F.sum("_c").over(whole).alias("_n"),
-    )
-    half = F.ceil(F.col("_n") / 2)
-    medians = (
-        running.where((F.col("_n") >= min_prices) & (F.col("_upto") >= half) & (F.col("_upto") - F.col("_c") < half))
-        .select(*ITEM, F.col("vl_Ofertado").alias("vl_Mediana"))
-        .where(F.col("vl_Mediana") != 0)
-    )
+    medians = lower_medians(counted, ITEM, min_prices).where(F.col("vl_Mediana") != 0)
     p, m = priced.alias("p"), medians.alias("m")
     null_safe = [F.col(f"p.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ITEM]
     joined = p.join(m, null_safe, "inner").select(
@@ -369,16 +369,18 @@ def supplier_first_seen(
     return first.select("nu_CPFCNPJ", F.col("_f._d").alias("dt_Primeira"), origin.alias("origem"))
 
 
-def contracts_during_sanction(contratos: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Contracts signed while one of the supplier's sanctions was in force (one row per match)."""
-    c = contratos.alias("c")
-    s = intervals.alias("s")
-    cond = (
+def signed_in_force() -> F.Column:
+    """Whether contract ``c`` was signed while sanction ``s`` of its supplier was in force."""
+    return (
         (F.col("c.nu_CPFCNPJ") == F.col("s.cd_Sancionado"))
         & (F.col("s.dt_InicioSancao") <= F.col("c.dt_Assinatura"))
         & (F.col("s.dt_FinalSancao").isNull() | (F.col("c.dt_Assinatura") <= F.col("s.dt_FinalSancao")))
     )
-    return c.join(s, cond, "inner").select(
+
+
+def contracts_during_sanction(contratos: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Contracts signed while one of the supplier's sanctions was in force (one row per match)."""
+    return contratos.alias("c").join(intervals.alias("s"), signed_in_force(), "inner").select(
         "c.cd_UGestora", "c.dt_Ano", "c.nu_Contrato", "c.nu_CPFCNPJ", "c.dt_Assinatura", "c.vl_TotalContrato",
         "s.tp_Origem", "s.dt_InicioSancao", "s.dt_FinalSancao",
     )

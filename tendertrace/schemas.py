@@ -59,6 +59,9 @@ _DDL = {
         "cd_UGestora STRING, dt_Ano INT, cd_UnidOrcamentaria STRING, nu_EmpenhoEstorno STRING, "
         "nu_ParcelaEstorno STRING, tp_Lancamento INT, dt_Estorno DATE, vl_Estorno DECIMAL(18,2)"
     ),
+    "itens_licitacao": (
+        "cd_UGestora STRING, nu_Licitacao STRING, tp_Licitacao INT, cd_Item STRING, de_Item STRING, un_Medida STRING"
+    ),
     "registro_ceis": (
         "tipo_pessoa STRING, cpf_cnpj_sancionado STRING, nome_informado_orgao STRING, "
         "razao_social_receita STRING, numero_processo STRING, categoria_sancao STRING, "

@@ -11,7 +11,7 @@ import duckdb
 
 SOURCE_TABLES = [
     "licitacao", "participantes", "propostas", "contratos", "empenhos", "pagamentos", "estorno_pagamento",
-    "registro_ceis", "registro_cnep",
+    "itens_licitacao", "registro_ceis", "registro_cnep",
 ]
 
 
