@@ -1,20 +1,19 @@
 """Load jobs: each validates one raw source and writes it as a typed table.
 
-Every job writes under a new folder of the session's shared directory and
-returns the table it wrote, read back. Quarantined rows (with ``motivo``)
-and a count report sit beside it.
+Every job has its own folder in the session's shared directory and returns the
+table it wrote there, read back; running it again replaces the table.
+Quarantined rows (with ``motivo``) and a count report sit beside it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tendertrace.operators.ledger import reversals
 from tendertrace.operators.sanctions import CEIS, CNEP, sanction_table
-from tendertrace.plans.workspace import run_dir
-from tendertrace.schemas import CK, CLERICAL_CONTRACT_COLUMNS, IK, NO_TENDER, TK, schema
-from tendertrace.sources import tables
+from tendertrace.plans.workspace import job_dir
+from tendertrace.schemas import CK, CLERICAL_CONTRACT_COLUMNS, IK, TK, schema
+from tendertrace.sources import read_sanction_snapshots, tables
 from tendertrace.sources.loaders import load
 
 
@@ -22,19 +21,14 @@ def _columns(table: str) -> list[str]:
     return [f.name for f in schema(table).fields]
 
 
-def _read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
 def load_tenders(spark: SparkSession, root: str) -> DataFrame:
     """Typed tenders with a non-null, unique tender key, partitioned by tender year."""
     cols = _columns("licitacao")
-    res = load(tables(spark, root).licitacao, run_dir(spark, "load_tenders"), TK, cols, unique_key=TK)
-    return _read_back(spark, res.table, cols)
+    return load(tables(spark, root).licitacao, job_dir(spark, "load_tenders"), TK, cols, unique_key=TK).table
 
 
 def _unknown_tender(rows: DataFrame, licitacao: DataFrame) -> DataFrame:
-    return rows.where(F.col("nu_Licitacao") != NO_TENDER).join(licitacao.select(*TK), TK, "left_anti")
+    return rows.join(licitacao.select(*TK), TK, "left_anti")
 
 
 def load_participants(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +36,7 @@ def load_participants(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     cols = _columns("participantes")
     side = {"qt_LicitacaoDesconhecida": _unknown_tender(t.participantes, t.licitacao)}
-    res = load(t.participantes, run_dir(spark, "load_participants"), [*TK, "nu_CPFCNPJ"], cols, side_counts=side)
-    return _read_back(spark, res.table, cols)
+    return load(t.participantes, job_dir(spark, "load_participants"), [*TK, "nu_CPFCNPJ"], cols, side_counts=side).table
 
 
 def load_bids(spark: SparkSession, root: str) -> DataFrame:
@@ -53,28 +46,25 @@ def load_bids(spark: SparkSession, root: str) -> DataFrame:
     all bids costs no more than any other.
     """
     cols = _columns("propostas")
-    res = load(
-        tables(spark, root).propostas, run_dir(spark, "load_bids"), [*TK, "cd_Item", "nu_CPFCNPJ"], cols,
+    return load(
+        tables(spark, root).propostas, job_dir(spark, "load_bids"), [*TK, "cd_Item", "nu_CPFCNPJ"], cols,
         partition_by=None,
-    )
-    return _read_back(spark, res.table, cols)
+    ).table
 
 
 def load_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Typed contracts without clerical columns and without exact repeats, partitioned by signing year."""
     cols = [c for c in _columns("contratos") if c not in CLERICAL_CONTRACT_COLUMNS]
-    res = load(
-        tables(spark, root).contratos, run_dir(spark, "load_contracts"),
+    return load(
+        tables(spark, root).contratos, job_dir(spark, "load_contracts"),
         ["cd_UGestora", "dt_Ano", "nu_Contrato", "nu_CPFCNPJ"], cols, distinct=True,
-    )
-    return _read_back(spark, res.table, cols)
+    ).table
 
 
 def load_commitments(spark: SparkSession, root: str) -> DataFrame:
     """Typed commitments with a non-null, unique commitment key, partitioned by fiscal year."""
     cols = [c for c in _columns("empenhos") if c != "de_Historico"]
-    res = load(tables(spark, root).empenhos, run_dir(spark, "load_commitments"), CK, cols, unique_key=CK)
-    return _read_back(spark, res.table, cols)
+    return load(tables(spark, root).empenhos, job_dir(spark, "load_commitments"), CK, cols, unique_key=CK).table
 
 
 def load_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -82,8 +72,7 @@ def load_payments(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     cols = _columns("pagamentos")
     side = {"qt_SemEmpenho": t.pagamentos.join(t.empenhos.select(*CK), CK, "left_anti")}
-    res = load(t.pagamentos, run_dir(spark, "load_payments"), IK, cols, unique_key=IK, side_counts=side)
-    return _read_back(spark, res.table, cols)
+    return load(t.pagamentos, job_dir(spark, "load_payments"), IK, cols, unique_key=IK, side_counts=side).table
 
 
 def load_reversals(spark: SparkSession, root: str) -> DataFrame:
@@ -92,17 +81,32 @@ def load_reversals(spark: SparkSession, root: str) -> DataFrame:
     rev = reversals(t.estorno_pagamento)
     cols = [*IK, "dt_Estorno", "vl_Estorno"]
     side = {"qt_SemPagamento": rev.join(t.pagamentos.select(*IK), IK, "left_anti")}
-    res = load(rev, run_dir(spark, "load_reversals"), IK, cols, side_counts=side)
-    return _read_back(spark, res.table, cols)
+    return load(rev, job_dir(spark, "load_reversals"), IK, cols, side_counts=side).table
+
+
+SANCTION_COLUMNS = ["tp_Origem", "cd_Sancionado", "no_Sancionado", "dt_Inicio", "dt_Final"]
+
+
+def _load_sanctions(ceis: DataFrame, cnep: DataFrame, job: str) -> DataFrame:
+    both = sanction_table(ceis, CEIS).unionByName(sanction_table(cnep, CNEP))
+    target = job_dir(ceis.sparkSession, job)
+    return load(both, target, ["tp_Origem"], SANCTION_COLUMNS, partition_by="tp_Origem").table
 
 
 def load_sanction_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Both registries as one typed sanction table: registry, trimmed id, name and dates as text."""
     t = tables(spark, root)
-    both = sanction_table(t.registro_ceis, CEIS).unionByName(sanction_table(t.registro_cnep, CNEP))
-    cols = ["tp_Origem", "cd_Sancionado", "no_Sancionado", "dt_Inicio", "dt_Final"]
-    res = load(both, run_dir(spark, "load_sanction_snapshots"), ["tp_Origem"], cols, partition_by="tp_Origem")
-    return _read_back(spark, res.table, cols)
+    return _load_sanctions(t.registro_ceis, t.registro_cnep, "load_sanction_snapshots")
+
+
+def load_registry_archives(spark: SparkSession, ceis_archives: str, cnep_archives: str) -> DataFrame:
+    """The same sanction table from the registries' published ZIP archives (folders or globs).
+
+    Columns are found by their header names, so archives may order them
+    differently.
+    """
+    ceis, cnep = (read_sanction_snapshots(spark, path, "zip") for path in (ceis_archives, cnep_archives))
+    return _load_sanctions(ceis, cnep, "load_registry_archives")
 
 
 _TK_SET = "cd_UGestora IS NOT NULL AND nu_Licitacao IS NOT NULL AND tp_Licitacao IS NOT NULL"

@@ -2,8 +2,8 @@
 
 Jobs that write tables (loaders, the streaming ledgers, the risk dataset, the
 co-bidding rounds) put them under the cluster's shared checkpoint folder,
-``spark.checkpoint.dir``, read from the running session. Each run takes a new
-sub-folder, so no job ever deletes anything.
+``spark.checkpoint.dir``, read from the running session. Each run writes new
+sub-folders, so no job ever deletes anything.
 """
 
 from __future__ import annotations
@@ -30,10 +30,15 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder of ``job``'s tables, the same for all of its runs."""
+    return f"{shared_dir(spark)}/tendertrace/{job}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{shared_dir(spark)}/tendertrace/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{job_dir(spark, job)}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def stored(df, job: str, *partition_by: str):

@@ -1,11 +1,14 @@
 """Validated loaders: typed source tables written as partitioned Parquet.
 
-A load reads a source with its declared schema, sends rows that fail the
-key rules to a quarantine table with a reason, writes the valid rows, and
-writes a small report of counts. Every run writes into a new folder
-(``plans.workspace.run_dir``), so a run restarted after a stop never appends
-to the files of an earlier attempt and nothing is ever deleted; Spark's
-commit protocol makes each table appear whole or not at all.
+A load reads a source with its declared schema, tells valid rows from rows that
+fail the key rules, writes both with the reason of each failure, and writes a
+small report of counts.
+
+Each load of a target writes a new folder below it and, once everything is
+there, adds an entry to the target's list of completed loads. Readers take the
+latest completed load. So loading again replaces the table, a load stopped half
+way changes nothing, and no file is ever deleted. One load of a target runs at
+a time.
 
 Key rules are expressed as window counts over the key (one shuffle on the
 key), so a key shared by many rows is never collected on the driver.
@@ -13,24 +16,28 @@ key), so a key shared by many rows is never collected on the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
+_COMPLETED = "carga string, ordem long"
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """Where a load wrote its valid rows, its quarantine and its report."""
+    """The tables of one load: its valid rows, its quarantine (with ``motivo``) and its report of counts."""
 
-    table: str
-    quarantine: str
-    report: str
+    table: DataFrame
+    quarantine: DataFrame
+    report: DataFrame
 
 
 def _any_null(columns: Sequence[str]) -> F.Column:
@@ -51,18 +58,16 @@ def validate(df: DataFrame, required: Sequence[str], unique_key: Sequence[str] |
     return df.withColumn("motivo", reason)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a table, partitioned by one column when given.
-
-    Rows are only sorted within their task by the partition column, so each
-    task writes one file per value in turn; no shuffle is added, and a large
-    partition value is spread over every task that holds it.
-    """
-    writer_df = df.sortWithinPartitions(partition_by) if partition_by else df
-    writer = writer_df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def last_load(spark: SparkSession, target: str) -> tuple[str, int] | None:
+    """Folder and number of the latest completed load of ``target``, or None before the first."""
+    try:
+        done = spark.read.schema(_COMPLETED).parquet(f"{target}/completed")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    latest = done.agg(F.max(F.struct("ordem", "carga")).alias("x")).select("x.*").first()
+    return None if latest["carga"] is None else (f"{target}/{latest['carga']}", latest["ordem"])
 
 
 def load(
@@ -75,7 +80,12 @@ def load(
     distinct: bool = False,
     side_counts: dict[str, DataFrame] | None = None,
 ) -> LoadResult:
-    """Validate ``df``, write valid rows, quarantined rows and a report under ``target``.
+    """Validate ``df`` and make its valid rows the table at ``target``.
+
+    Rows are validated once and written once, partitioned by whether they are
+    quarantined and then by ``partition_by``. They are only sorted within their
+    task, so each task writes one file per value in turn, no shuffle is added
+    and a large value is spread over every task that holds it.
 
     The report has one row per measure (``medida``, ``quantidade``): input
     rows, written rows, quarantined rows and each side count.
@@ -85,21 +95,48 @@ def load(
     DataFrames whose row counts are reported (for example rows whose parent
     record is missing); they are counted, never removed.
     """
+    spark = df.sparkSession
     checked = validate(df.select(*columns), required, unique_key)
-    valid = checked.where(F.col("motivo").isNull()).drop("motivo")
     if distinct:
-        valid = valid.distinct()
-    result = LoadResult(f"{target}/data", f"{target}/quarantine", f"{target}/report")
-    write_table(valid, result.table, partition_by)
-    checked.where(F.col("motivo").isNotNull()).write.mode("errorifexists").parquet(result.quarantine)
-    spark = df.sparkSession
-    written = spark.read.schema(valid.schema).parquet(result.table)
-    quarantined = spark.read.schema(checked.schema).parquet(result.quarantine)
-    counted = {"qt_Entrada": df, "qt_Gravadas": written, "qt_Quarentena": quarantined, **(side_counts or {})}
-    parts = [
-        frame.agg(F.lit(name).alias("medida"), F.count(F.lit(1)).alias("quantidade"))
-        for name, frame in counted.items()
+        good, bad = checked.where(F.col("motivo").isNull()), checked.where(F.col("motivo").isNotNull())
+        checked = good.distinct().unionByName(bad)
+    checked = checked.withColumn("quarentena", F.col("motivo").isNotNull())
+    previous = last_load(spark, target)
+    name = uuid.uuid4().hex
+    folders = ["quarentena", *([partition_by] if partition_by else [])]
+    checked.sortWithinPartitions(*folders).write.partitionBy(*folders).parquet(f"{target}/{name}/rows")
+    rows = spark.read.schema(checked.schema).parquet(f"{target}/{name}/rows")
+
+    side = [
+        frame.agg(F.lit(measure).alias("medida"), F.count(F.lit(1)).alias("quantidade"))
+        for measure, frame in {"qt_Entrada": df, **(side_counts or {})}.items()
     ]
-    report = reduce(DataFrame.unionByName, parts)
-    report.coalesce(1).write.mode("errorifexists").parquet(result.report)
-    return result
+    written = rows.agg(F.count_if(~F.col("quarentena")).alias("g"), F.count_if("quarentena").alias("q")).select(
+        F.inline(F.array(
+            F.struct(F.lit("qt_Gravadas").alias("medida"), F.col("g").alias("quantidade")),
+            F.struct(F.lit("qt_Quarentena").alias("medida"), F.col("q").alias("quantidade")),
+        ))
+    )
+    reduce(DataFrame.unionByName, [*side, written]).coalesce(1).write.parquet(f"{target}/{name}/report")
+    entry = spark.createDataFrame([(name, (previous[1] if previous else 0) + 1)], _COMPLETED)
+    entry.coalesce(1).write.mode("append").parquet(f"{target}/completed")
+    return _tables_in(spark, f"{target}/{name}", checked.schema)
+
+
+def _tables_in(spark: SparkSession, folder: str, layout: StructType) -> LoadResult:
+    rows = spark.read.schema(layout).parquet(f"{folder}/rows")
+    columns = [c for c in layout.names if c not in ("motivo", "quarentena")]
+    return LoadResult(
+        rows.where(~F.col("quarentena")).select(*columns),
+        rows.where("quarentena").select(*columns, "motivo"),
+        spark.read.parquet(f"{folder}/report"),
+    )
+
+
+def read_load(spark: SparkSession, target: str, columns: StructType) -> LoadResult:
+    """The tables of the latest completed load of ``target``, whose rows have the given columns."""
+    latest = last_load(spark, target)
+    if latest is None:
+        raise FileNotFoundError(f"no load of {target} was completed")
+    layout = StructType([*columns, StructField("motivo", StringType()), StructField("quarentena", BooleanType())])
+    return _tables_in(spark, latest[0], layout)

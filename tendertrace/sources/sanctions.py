@@ -3,8 +3,9 @@
 The registries publish ``;``-separated ISO-8859-1 text with a header row,
 usually inside a ZIP archive per daily snapshot. Plain text files are read by
 Spark's CSV reader, split across tasks. ZIP archives cannot be split, so each
-archive is decoded by one task with ``mapInPandas``; parallelism comes from the
-number of archives, and the task numbers the rows in file order.
+archive is decoded by one task with ``mapInPandas``, a chunk of rows at a time;
+parallelism comes from the number of archives, and the task numbers the rows in
+file order.
 """
 
 from __future__ import annotations
@@ -84,27 +85,28 @@ def read_sanction_text(spark: SparkSession, path: str, encoding: str = "ISO-8859
     return reduce(DataFrame.unionByName, tables)
 
 
-def _decode_archives(encoding: str):
+def _decode_archives(encoding: str, rows_at_once: int = 50_000):
+    """Decode archives in chunks of rows, so a task never holds the text of a whole archive."""
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for member in sorted(archive.namelist()):
-                        if member.endswith("/"):
-                            continue
-                        text = archive.read(member).decode(encoding)
-                        frame = pd.read_csv(
-                            io.StringIO(text), sep=";", dtype=str, keep_default_na=False,
-                            na_values=[], quotechar='"',
-                        )
-                        frame.columns = [_canonical(c) for c in frame.columns]
-                        out = pd.DataFrame(
-                            {c: frame[c] if c in frame.columns else None for c in SNAPSHOT_COLUMNS}
+                    for member in sorted(n for n in archive.namelist() if not n.endswith("/")):
+                        text = io.TextIOWrapper(archive.open(member), encoding, newline="")
+                        chunks = pd.read_csv(
+                            text, sep=";", dtype=str, keep_default_na=False, na_values=[], quotechar='"',
+                            chunksize=rows_at_once,
                         )
-                        out = out.astype(object).where(out.notna(), None)
-                        out["source_file"] = f"{path}!{member}"
-                        out["source_row"] = range(1, len(out) + 1)
-                        yield out
+                        done = 0
+                        for frame in chunks:
+                            frame.columns = [_canonical(c) for c in frame.columns]
+                            out = frame.reindex(columns=SNAPSHOT_COLUMNS).astype(object)
+                            out = out.where(out.notna(), None)
+                            out["source_file"] = f"{path}!{member}"
+                            out["source_row"] = range(done + 1, done + len(out) + 1)
+                            done += len(out)
+                            yield out
 
     return decode
 
