@@ -4,11 +4,9 @@ A load reads a source with its declared schema, tells valid rows from rows that
 fail the key rules, writes both with the reason of each failure, and writes a
 small report of counts.
 
-Each load of a target writes a new folder below it and, once everything is
-there, adds an entry to the target's list of completed loads. Readers take the
-latest completed load. So loading again replaces the table, a load stopped half
-way changes nothing, and no file is ever deleted. One load of a target runs at
-a time.
+Each load of a target writes a new version of it (``sources.versions``). So
+loading again replaces the table, a load stopped half way changes nothing, and
+no file is ever deleted. One load of a target runs at a time.
 
 Key rules are expressed as window counts over the key (one shuffle on the
 key), so a key shared by many rows is never collected on the driver.
@@ -21,14 +19,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from tendertrace.sources.versions import complete_version, latest_version
 
 NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
-_COMPLETED = "carga string, ordem long"
 
 
 @dataclass(frozen=True)
@@ -58,18 +55,6 @@ def validate(df: DataFrame, required: Sequence[str], unique_key: Sequence[str] |
     return df.withColumn("motivo", reason)
 
 
-def last_load(spark: SparkSession, target: str) -> tuple[str, int] | None:
-    """Folder and number of the latest completed load of ``target``, or None before the first."""
-    try:
-        done = spark.read.schema(_COMPLETED).parquet(f"{target}/completed")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    latest = done.agg(F.max(F.struct("ordem", "carga")).alias("x")).select("x.*").first()
-    return None if latest["carga"] is None else (f"{target}/{latest['carga']}", latest["ordem"])
-
-
 def load(
     df: DataFrame,
     target: str,
@@ -101,7 +86,7 @@ def load(
         good, bad = checked.where(F.col("motivo").isNull()), checked.where(F.col("motivo").isNotNull())
         checked = good.distinct().unionByName(bad)
     checked = checked.withColumn("quarentena", F.col("motivo").isNotNull())
-    previous = last_load(spark, target)
+    previous = latest_version(spark, target)
     name = uuid.uuid4().hex
     folders = ["quarentena", *([partition_by] if partition_by else [])]
     checked.sortWithinPartitions(*folders).write.partitionBy(*folders).parquet(f"{target}/{name}/rows")
@@ -118,8 +103,7 @@ def load(
         ))
     )
     reduce(DataFrame.unionByName, [*side, written]).coalesce(1).write.parquet(f"{target}/{name}/report")
-    entry = spark.createDataFrame([(name, (previous[1] if previous else 0) + 1)], _COMPLETED)
-    entry.coalesce(1).write.mode("append").parquet(f"{target}/completed")
+    complete_version(spark, target, name, previous[1] + 1 if previous else 1)
     return _tables_in(spark, f"{target}/{name}", checked.schema)
 
 
@@ -135,7 +119,7 @@ def _tables_in(spark: SparkSession, folder: str, layout: StructType) -> LoadResu
 
 def read_load(spark: SparkSession, target: str, columns: StructType) -> LoadResult:
     """The tables of the latest completed load of ``target``, whose rows have the given columns."""
-    latest = last_load(spark, target)
+    latest = latest_version(spark, target)
     if latest is None:
         raise FileNotFoundError(f"no load of {target} was completed")
     layout = StructType([*columns, StructField("motivo", StringType()), StructField("quarentena", BooleanType())])

@@ -27,11 +27,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from tendertrace.functions import to_money
 from tendertrace.operators.ledger import LEDGER_COLUMNS, reversals
 from tendertrace.schemas import CK, IK, schema
+from tendertrace.sources.versions import read_if_present
 from tendertrace.streaming.ledger import in_fiscal_years
 
 _MONEY = "decimal(18,2)"
@@ -61,12 +61,7 @@ class LedgerStore:
         self.empenhos = empenhos.select(*CK, "nu_Licitacao", "tp_Licitacao", "cd_Credor", "no_Credor")
 
     def _read(self, name: str, layout: StructType | str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(layout).parquet(f"{self.path}/{name}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        return read_if_present(self.spark, f"{self.path}/{name}", layout)
 
     def _deltas(self) -> DataFrame | None:
         # Declared types, so partition values such as batch ids stay text whatever they look like.

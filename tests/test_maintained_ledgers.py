@@ -30,6 +30,27 @@ def test_stream_restarts_from_its_checkpoint_without_double_counting(spark, data
     assert rows_of(got) == rows_of(commitment_ledger(t.empenhos, t.pagamentos, t.estorno_pagamento, None, None))
 
 
+def test_compacted_logs_give_the_same_tables(spark, data_root, tmp_path):
+    t = tables(spark, f"{data_root}/odd")
+    pay_dir, rev_dir, work = str(tmp_path / "pay"), str(tmp_path / "rev"), str(tmp_path / "work")
+    assert stream_ledger.read_ledger(spark, work).count() == 0  # nothing has arrived yet
+    for i in range(3):
+        _split(t.pagamentos, 3, i).coalesce(2).write.mode("append").parquet(pay_dir)
+        _split(t.estorno_pagamento, 3, i).coalesce(2).write.mode("append").parquet(rev_dir)
+        # One file per trigger makes several batches of each arrival.
+        stream_ledger.run_commitment_ledger_stream(spark, pay_dir, rev_dir, t.empenhos, work, max_files=1).awaitTermination()
+        stream_ledger.run_daily_receipts_stream(spark, pay_dir, t.empenhos, f"{work}/receipts", max_files=1).awaitTermination()
+        before = rows_of(stream_ledger.read_ledger(spark, work)), rows_of(stream_ledger.read_daily_receipts(spark, f"{work}/receipts"))
+        stream_ledger.compact(spark, work)
+        stream_ledger.compact(spark, f"{work}/receipts")
+        after = rows_of(stream_ledger.read_ledger(spark, work)), rows_of(stream_ledger.read_daily_receipts(spark, f"{work}/receipts"))
+        assert after == before
+    assert after[0] == rows_of(commitment_ledger(t.empenhos, t.pagamentos, t.estorno_pagamento, None, None))
+    log = stream_ledger.INSTALMENTS
+    whole = spark.read.parquet(f"{work}/{log.name}").count()
+    assert log.updates(spark, work).count() < whole
+
+
 def test_store_merges_are_idempotent_and_survive_a_stop(spark, data_root, tmp_path):
     t = tables(spark, f"{data_root}/odd")
     store = LedgerStore(spark, str(tmp_path / "store"), t.empenhos)
