@@ -55,8 +55,8 @@ def test_sample_is_stratified_reproducible_and_partition_independent(spark, data
     for year, n in sizes.items():
         expected = 0.01 * n
         assert 1 <= taken.get(year, 0) <= expected + 3 * math.sqrt(expected) + 1
-    kept = first.join(contratos.select(*first.columns), first.columns, "left_anti")
-    assert kept.count() == 0
+    # Compared as whole rows with their number of copies; a join would miss rows with a missing value.
+    assert first.exceptAll(contratos.select(*first.columns)).count() == 0
     assert first.where(F.col("dt_Ano").isNull()).count() == 0
 
 
