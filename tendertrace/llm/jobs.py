@@ -156,8 +156,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents without passages that occur more than once; a character cut in two goes as a whole."""
-    cut = repeated_text.without_spans(docs, repeated_text.repeated_spans(docs), characters=True)
+    """The documents without passages of over 50 words that occur more than once."""
+    cut = repeated_text.without_spans(docs, repeated_text.repeated_word_spans(docs), words=True)
     cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

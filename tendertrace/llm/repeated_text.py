@@ -9,6 +9,9 @@ whole surroundings are equal are compared once. The surroundings of the rest are
 Burrows-Wheeler transform. Extending intervals of its suffixes backwards, breadth first, finds the places
 where neighbouring suffixes part after 0, 1, 2, ... symbols; the search stops at the wanted length, and
 neighbours that it has not parted by then share a string of that length.
+
+Passages of a number of words are found in the same way, in texts whose words are replaced by codes of
+equal length. There a run of words is a string of fixed length, however long its words are.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +32,7 @@ from tendertrace.plans.workspace import stored
 GRAM = 256
 PIECE = 3 << 20  # bytes of one text that are hashed at a time
 ODD = np.uint64(0x9E3779B97F4A7C15)
+CODE = 10  # bytes that stand for a word
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -200,11 +205,46 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     return again.unionByName(partly).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-def without_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text", characters: bool = False) -> DataFrame:
+def word_codes(texts: pa.Array) -> pa.Array:
+    """For each text, the codes of its words (parted by ASCII white space) in a row."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+    words = split.flatten().dictionary_encode()
+    names, which = words.dictionary, words.indices.to_numpy(zero_copy_only=False)
+    own = pd.util.hash_array(names.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    codes = np.column_stack([x.astype("<u8").view(np.uint8).reshape(-1, 8) for x in (own, _mixed(own))])[:, :CODE]
+    filled = (pc.binary_length(names).to_numpy(zero_copy_only=False) > 0)[which]
+    ends = np.append(0, np.cumsum(filled))[split.offsets.to_numpy()] * CODE
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(codes[which[filled]].tobytes())])
+
+
+def repeated_word_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 51) -> DataFrame:
+    """Like ``repeated_spans`` for runs of ``least`` words (26 to 51); ``start`` and ``stop`` count words."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in by_bytes(batches, "text", 8 << 20):
+            yield pa.RecordBatch.from_arrays([part.column("doc"), word_codes(part.column("text"))], names=["doc", "text"])
+
+    coded = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).mapInArrow(code, "doc long, text binary")
+    # Strings that begin within a code are no runs of words.
+    words = F.transform("spans", lambda s: F.struct(F.ceil(s["start"] / CODE).alias("start"), F.floor((s["stop"] - least * CODE) / CODE + least).alias("stop")))
+    found = repeated_spans(coded, "doc", "text", least * CODE).select("doc", F.filter(words, lambda s: s["stop"] - s["start"] >= least).alias("spans"))
+    return found.where(F.size("spans") > 0)
+
+
+def _in_bytes(raw: np.ndarray, spans: list[dict]) -> list[dict]:
+    """Spans of words as spans of bytes, from the first word's first byte to the last word's last one."""
+    inside = np.pad((raw != 32) & ((raw < 9) | (raw > 13)), 1).astype(np.int8)
+    edges = np.diff(inside)
+    begins, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    last = len(begins)
+    return [{"start": int(begins[max(0, s["start"])]), "stop": int(ends[min(last, s["stop"]) - 1])} for s in spans]
+
+
+def without_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text", words: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).
 
-    With ``characters``, a character that loses a byte goes as a whole, so what is kept is text again. Null
-    texts are empty. Columns of ``docs`` with these names are replaced.
+    With ``words``, the spans count words, and what is kept is text again. Null texts are empty. Columns of
+    ``docs`` with these names are replaced.
     """
     names = {"kept": T.BinaryType(), "n_bytes": T.LongType(), "n_removed": T.LongType(), "n_spans": T.LongType()}
     frame = docs.drop(*names)
@@ -217,12 +257,10 @@ def without_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text:
             for raw, removed in zip(_texts(part, text), part.column("_spans").to_pylist(), strict=True):
                 depth = np.zeros(len(raw) + 1, np.int32)
                 if removed:
+                    removed = _in_bytes(raw, removed) if words else removed
                     np.add.at(depth, [max(0, s["start"]) for s in removed], 1)
                     np.add.at(depth, [min(len(raw), s["stop"]) for s in removed], -1)
                 gone = np.cumsum(depth)[:-1] > 0
-                if characters and gone.any():
-                    first = np.flatnonzero(raw & 0xC0 != 0x80)
-                    gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(raw))))
                 runs = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0]))
                 found.append((raw[~gone].tobytes(), len(raw), int(gone.sum()), runs))
             values = [pa.array(x, t) for x, t in zip(zip(*found, strict=True), (pa.binary(), *[pa.int64()] * 3), strict=True)]
