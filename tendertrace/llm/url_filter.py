@@ -23,6 +23,15 @@ from tendertrace.plans.workspace import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+# Widely used suffixes of several labels under which domains are registered; any last label is one too.
+PUBLIC_SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in {
+    "ar": "com edu gob net org", "au": "com edu gov id net org", "br": "com edu gov jus leg net org", "cn": "ac com edu gov net org",
+    "hk": "com edu gov net org", "id": "ac co go or", "il": "ac co gov net org", "in": "ac co gov net org", "jp": "ac co go ne or",
+    "kr": "ac co go ne or", "mx": "com edu gob net org", "my": "com edu gov net org", "nz": "ac co govt net org", "pl": "com edu gov net org",
+    "sg": "com edu gov net org", "th": "ac co go in or", "tr": "com edu gov net org", "tw": "com edu gov net org",
+    "ua": "com edu gov net org", "uk": "ac co gov ltd me net nhs org plc", "za": "ac co gov net org",
+}.items() for kind in kinds.split())
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -55,17 +64,28 @@ def matched(url_host: Column, url_path: Column, rules: Sequence[Rule]) -> Column
     return found
 
 
-def reputation(outcomes: DataFrame, host: str, bad: str, deviations: float = 2.0) -> DataFrame:
+def registered(host: Column, suffixes: Sequence[str]) -> tuple[Column, Column]:
+    """The registered domain of a host and its suffix: the longest fitting one of ``suffixes``, else the last label."""
+    domain, suffix = F.substring_index(host, ".", -2), F.substring_index(host, ".", -1)
+    for labels in sorted({s.count(".") + 1 for s in suffixes} - {1}):
+        last = F.substring_index(host, ".", -labels)
+        fits = last.isin([s for s in suffixes if s.count(".") + 1 == labels])
+        domain, suffix = F.when(fits, F.substring_index(host, ".", -labels - 1)).otherwise(domain), F.when(fits, last).otherwise(suffix)
+    return domain, suffix
+
+
+def reputation(outcomes: DataFrame, host: str, bad: str, deviations: float = 2.0, suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Per host of ``outcomes``, the posterior ``mean`` and lower ``bound`` of its share of bad pages.
 
     ``bad`` is a boolean column; pages where it is null are unlabelled, and a host without labelled
     pages has its domain's mean with the uncertainty of the prior alone. The registered domain is
-    taken as the last two labels of the host and the suffix as the last one. The bound lies
+    the suffix and the label before it; ``suffixes`` has those of several labels. The bound lies
     ``deviations`` standard deviations of the beta posterior under its mean.
     """
+    domain, suffix = registered(F.col("host"), suffixes)
     hosts = outcomes.groupBy(F.col(host).alias("host")).agg(
         F.count(bad).cast("double").alias("n"), F.coalesce(F.sum(F.col(bad).cast("double")), F.lit(0.0)).alias("k")
-    ).withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
+    ).withColumns({"domain": domain, "suffix": suffix})
 
     hosts = stored(hosts, "host-outcomes")  # all levels are sums of these counts
 
@@ -99,20 +119,22 @@ def reputation(outcomes: DataFrame, host: str, bad: str, deviations: float = 2.0
     )
 
 
-def judged(pages: DataFrame, rules: Sequence[Rule], url: str = "url", bad: str | None = None, limit: float = 0.5) -> DataFrame:
+def judged(
+    pages: DataFrame, rules: Sequence[Rule], url: str = "url", bad: str | None = None, limit: float = 0.5, suffixes: Sequence[str] = PUBLIC_SUFFIXES
+) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
     A fitting rule decides; the longest one wins. Other pages are blocked when the lower bound of
     their host's share of bad pages exceeds ``limit``. ``bad`` names a boolean column of labelled
     outcomes; without it, pages that a rule blocks are the bad ones and pages that a rule allows the
     good ones. Null urls and urls without ``://`` have an empty host and path and are judged by the
-    reputation of that empty host. Columns of ``pages`` with the names of the result are replaced.
+    reputation of that empty host. ``suffixes`` are as in ``reputation``. Columns of ``pages`` with the names of the result are replaced.
     """
     hit, outcome, key, bound = (fresh(pages, n) for n in ("_hit", "_outcome", "_host", "_bound"))
     parsed = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     parsed = parsed.withColumn(hit, matched(F.col("host"), F.col("path"), rules))
     parsed = parsed.withColumn(outcome, F.col(bad) if bad else F.col(hit)["verdict"] == "block")
-    known = reputation(parsed, "host", outcome).select(F.col("host").alias(key), F.col("bound").alias(bound))
+    known = reputation(parsed, "host", outcome, suffixes=suffixes).select(F.col("host").alias(key), F.col("bound").alias(bound))
     by_host = F.when(F.col(bound) > limit, "block").otherwise("allow")
     return (
         parsed.join(known, F.col("host") == F.col(key), "left")

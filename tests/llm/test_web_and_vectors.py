@@ -28,6 +28,16 @@ def test_rules_and_reputation(spark):
     assert url_filter.judged(df.limit(0), RULES).count() == 0
 
 
+def test_domains_under_a_public_suffix_have_their_own_reputation(spark):
+    rows = [(f"{i % 5}.{name}.co.uk", name == "bad") for name in ("bad", "good") for i in range(100)]
+    rows += [(f"new.{name}.co.uk", None) for name in ("bad", "good")] + [("co.uk", None), ("a.b.pb.gov.br", None)]
+    df = spark.createDataFrame(rows, "host string, bad boolean")
+    mean = {r["host"]: r["mean"] for r in url_filter.reputation(df, "host", "bad").collect()}
+    assert len(mean) == 14 and mean["new.bad.co.uk"] > 0.7 and mean["new.good.co.uk"] < 0.3
+    domain, suffix = url_filter.registered(F.col("host"), ["gov.br", "pb.gov.br"])
+    assert df.where("host like '%.br'").select(domain, suffix).first()[:] == ("b.pb.gov.br", "pb.gov.br")
+
+
 def test_archives_restore_pages(spark, tmp_path):
     big = "é" * 700
     pages = [(1, "http://x/1", big), (5, "http://x/5", big), (3, None, big), (4, "http://x/4", "short"), (6, "http://x/ü 6", "short"), (7, "u", None)]
