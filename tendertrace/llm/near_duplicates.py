@@ -1,9 +1,8 @@
 """Near-duplicate texts: all pairs whose sets of five-word shingles have a Jaccard index of 0.8 or more.
 
-Candidates come from a MinHash LSH forest: every text has one signature per tree, and two texts meet in a
-tree when their signatures share a prefix. The longest prefix is tried first and shortened until a pair
-at the threshold is met with the wanted probability in at least one tree. Longer prefixes match fewer
-unrelated texts, so no shorter one is used than the recall calls for.
+Candidates come from banded MinHash: every text has several short signatures, and two texts meet when one
+of them is equal. Signatures are as long as they can be while a pair at the threshold still meets with the
+wanted probability. Longer ones match fewer unrelated texts, so none is shorter than the recall calls for.
 
 Texts with equal shingle sets are one class, compared once however many copies there are. Texts that
 meet are gathered in groups through links to the smallest member of each prefix, never as pairs; then
