@@ -106,8 +106,8 @@ def near_duplicates_of(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many bytes lie in passages of 400 bytes that occur elsewhere, and a digest of the rest."""
-    docs = table(spark, root, "documents").select("doc_id", "text")
-    return repeated_text.without_spans(docs, repeated_text.repeated_spans(docs)).select(
+    docs = repeated_text.numbered(table(spark, root, "documents").select("doc_id", "text"), "doc_id", "row")
+    return repeated_text.without_spans(docs, repeated_text.repeated_spans(docs, "row"), "row").select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
 

@@ -141,6 +141,14 @@ def _texts(part: pa.RecordBatch, column: str) -> list[np.ndarray]:
     return [raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
+def numbered(docs: DataFrame, key: str, row: str) -> DataFrame:
+    """``docs`` with a column ``row`` to search by: the key, or for rows without one a number below all keys."""
+    low = min(0, docs.agg(F.min(F.col(key).cast("long"))).first()[0] or 0)
+    # Stored, as each reading could number them differently.
+    others = stored(docs.where(F.col(key).isNull()).withColumn(row, F.lit(low - 1).cast("long") - F.monotonically_increasing_id()), "texts-without-key")
+    return docs.where(F.col(key).isNotNull()).withColumn(row, F.col(key).cast("long")).unionByName(others)
+
+
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 400, pool: int = 6000) -> DataFrame:
     """Per document with repeated strings, ``doc`` and ``spans``: structs of ``start`` and ``stop`` in bytes.
 
