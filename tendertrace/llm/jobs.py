@@ -6,12 +6,13 @@ whose computation is costly, are first stored in the session's shared folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendertrace.llm import language_model, near_duplicates, nearest, packing, quality_model, quality_rules, repeated_text, sentence_pieces, url_filter, web_archives
+from tendertrace.llm import language_model, near_duplicates, nearest, packing, passage_graph, quality_model, quality_rules, repeated_text, sentence_pieces, url_filter, vector_codes, web_archives
 from tendertrace.llm.frames import fresh
 from tendertrace.plans.workspace import run_dir, stored
 from tendertrace.sources.tables import table_path
@@ -44,6 +45,17 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return nearest.search(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as eight codebook indexes, with the error made and the error of all vectors with its label."""
+    coded, books = vector_codes.compressed(table(spark, root, "embeddings").select("vec_id", "embedding", "label"))
+    coded = stored(coded, "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, matching rule and verdict of every page."""
     return url_filter.judged(table(spark, root, "pages").select("page_id", "url"), URL_RULES).select(
@@ -112,6 +124,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def passages_of_earlier_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many words lie in runs of 13 that an earlier document has, and a digest of the rest."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return passage_graph.without_paths(docs, passage_graph.repeated_paths(docs)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def language_model_scores(spark: SparkSession, root: str, part_bytes: int = 24 << 20) -> DataFrame:
     """Log probabilities of every document under a model of nine tenths of them."""
     docs = table(spark, root, "documents").select("doc_id", "text")
