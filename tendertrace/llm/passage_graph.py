@@ -1,13 +1,16 @@
 """Removing runs of words that an earlier document already has, by compacting a de Bruijn graph.
 
-In the graph, every run of ``least`` words is an edge; its first and its last ``least - 1`` words are the nodes
-that it links. Where texts agree, they follow the same edges. Where one of them begins, ends or goes on with
-another word, a node has several edges on one side. Between such junctions all texts that pass have the same
-words, so one row stands for the whole path, and a text that passes has one row for each path instead of one
-for each run. The earliest document of a path keeps its words; all others lose them.
-
-Runs that occur in one document only are no part of the graph. To leave them out without comparing them all,
-each run is known by the smallest hash of the six-word grams in it, and equal runs by equal grams.
+In the graph, every run of ``least`` words is an edge between two nodes, its first and its last ``least - 1``
+words. Where texts agree, they follow the same edges. Most edges are not looked at one by one:
+
+* Each edge is known by the smallest hash of the four-word grams in it, and equal edges by equal grams. Edges
+  whose gram stands in one place of the corpus only are left out.
+* Neighbouring edges with the same gram are one path. Documents with an equal path share all of its edges, so
+  only the earliest one keeps it.
+* Where a gram has several paths, their edges may still be the same in part. The earliest document of each path
+  brings its nodes to the graph. A node where texts begin, end or go on differently is a junction. Between two
+  junctions all texts have the same words, so these edges are compacted to one row for each document, and again
+  only the earliest one keeps them.
 
 Words are parted by ASCII white space. Null and empty texts have no words. Documents are ordered by id; texts
 without an id are left whole and take nothing from others. Rows with one id are one document, so they never
@@ -29,7 +32,7 @@ from pyspark.sql import types as T
 from tendertrace.llm.frames import by_bytes, fresh
 from tendertrace.plans.workspace import stored
 
-GRAM = 6
+GRAM = 4
 PART = 8 << 20  # bytes of text that are handled at a time
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -50,15 +53,21 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return own[coded.indices.to_numpy()] if len(own) else np.zeros(0, np.uint64)
 
 
-def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """A hash for each run of ``length`` words: their sum, each weighted by a power of its place in the run."""
-    if len(words) < length:
-        return np.zeros(0, np.uint64)
-    grow, shrink = (np.cumprod(np.append(np.uint64(1), np.full(len(words) - 1, b, np.uint64))) for b in (BASE, INVERSE))
-    sums = np.append(np.uint64(0), np.cumsum(words * grow))
-    runs = (sums[length:] - sums[:-length]) * shrink[: len(words) - length + 1]
-    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.maximum(runs ^ (runs >> np.uint64(32)), np.uint64(1))  # zero stands for no edge
+class Hashes:
+    """Hashes of runs of words: the sum of their words' hashes, each weighted by a power for its place in the run."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        grow, self.shrink = (np.cumprod(np.append(np.uint64(1), np.full(len(words), b, np.uint64))) for b in (BASE, INVERSE))
+        self.sums = np.append(np.uint64(0), np.cumsum(words * grow[:-1]))
+
+    def between(self, start: np.ndarray | slice, stop: np.ndarray | slice) -> np.ndarray:
+        runs = (self.sums[stop] - self.sums[start]) * self.shrink[start]
+        runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return np.maximum(runs ^ (runs >> np.uint64(32)), np.uint64(1))  # zero stands for no node
+
+    def of(self, length: int) -> np.ndarray:
+        """The hashes of all runs of ``length`` words."""
+        return self.between(slice(0, max(0, len(self.sums) - length)), slice(length, None))
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,73 +79,99 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _edges(words: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Texts, places (over all texts), hashes and smallest grams of the runs that lie within a text."""
-    if len(words) < least:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+def _edges(hashes: Hashes, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts, places (over all texts) and smallest grams of the runs of ``least`` words that lie within a text."""
+    count = starts[-1] - least + 1
+    if count <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    at = np.flatnonzero(text[: len(words) - least + 1] == text[least - 1 :])
-    grams = _smallest(_run_hashes(words, GRAM), least - GRAM + 1)
-    return text[at], at, _run_hashes(words, least)[at], grams[at]
+    at = np.flatnonzero(text[:count] == text[least - 1 :])
+    return text[at], at, _smallest(hashes.of(GRAM), least - GRAM + 1)[at].view(np.int64)
 
 
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(x.view(np.int64))
+def _paths(of: np.ndarray, at: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Where runs of neighbouring edges with the same gram begin, and the number of edges at the end."""
+    if not len(of):
+        return np.zeros(1, np.int64)
+    new = (gram[1:] != gram[:-1]) | (of[1:] != of[:-1]) | (at[1:] != at[:-1] + 1)
+    return np.concatenate([[0], np.flatnonzero(new) + 1, [len(of)]])
 
 
 def repeated_paths(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 13) -> DataFrame:
-    """What documents share with earlier ones: ``doc``, ``copy``, ``start``, ``stop`` (in words) and ``source``.
+    """What documents share with earlier ones: ``doc``, ``copy``, ``start`` and ``stop`` (in words).
 
-    ``source`` is the earliest document with these words. ``copy`` is a hash that tells texts with one id apart.
-    ``key`` is a whole number; ``least`` is 7 or more.
+    ``copy`` is a hash that tells texts with one id apart. ``key`` is a whole number; ``least`` is 5 or more.
     """
-    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
 
-    def known_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def know(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_bytes(batches, "text", PART):
             words, starts = _split(part.column("text"))
-            of, at, _, gram = _edges(_hashes(words), starts, least)
-            new = np.append(True, (gram[1:] != gram[:-1]) | (of[1:] != of[:-1]))[: len(of)]
-            yield pa.RecordBatch.from_arrays([_signed(gram[new]), part.column("doc").take(pa.array(of[new]))], names=["gram", "doc"])
+            of, at, gram = _edges(Hashes(_hashes(words)), starts, least)
+            first = _paths(of, at, gram)[:-1]
+            yield pa.RecordBatch.from_arrays([pa.array(gram[first]), part.column("doc").take(pa.array(of[first]))], names=["gram", "doc"])
 
-    grams = stored(texts.select("doc", "text").mapInArrow(known_grams, "gram long, doc long"), "passage-grams")
-    shared = grams.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("gram")
-    asked = grams.join(shared, "gram").groupBy("doc").agg(F.collect_set("gram").alias("grams"))
+    grams = texts.mapInArrow(know, "gram long, doc long")
+    shared = grams.groupBy("gram").count().where("count > 1").select("gram")
+    asked = stored(grams.join(shared, "gram").groupBy("doc").agg(F.collect_set("gram").alias("grams")), "passage-grams")
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The nodes that each text passes, with the edges before and after them (0: none of the graph)."""
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The paths of each text whose gram is asked for, with their nodes and a hash of all their words."""
         for part in by_bytes(batches, "text", PART):
             words, starts = _split(part.column("text"))
-            hashes = _hashes(words)
-            of, at, edge, gram = _edges(hashes, starts, least)
+            hashes = Hashes(_hashes(words))
+            of, at, gram = _edges(hashes, starts, least)
             lists = part.column("grams")
             wanted = pd.MultiIndex.from_arrays([np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()])
-            known = pd.MultiIndex.from_arrays([of, gram.view(np.int64)]).isin(wanted)
-            after = np.zeros(len(words) + 2, np.uint64)
-            after[at[known]] = edge[known]
-            before = np.append(np.uint64(0), after[:-1])
-            node = np.flatnonzero(after | before)
-            owner = np.searchsorted(starts, node, side="right") - 1
+            known = pd.MultiIndex.from_arrays([of, gram]).isin(wanted)
+            of, at, gram = of[known], at[known], gram[known]
+            bounds = _paths(of, at, gram)
+            first, edges = bounds[:-1], np.diff(bounds)
+            of, at = of[first], at[first]
+            ends = np.append(0, np.cumsum(edges + 1))  # a path has one node more than edges
+            node = np.arange(ends[-1]) - np.repeat(ends[:-1] - at, edges + 1)
             yield pa.RecordBatch.from_arrays(
-                [_signed(_run_hashes(hashes, least - 1)[node]), _signed(before[node]), _signed(after[node]),
-                 part.column("doc").take(pa.array(owner)), part.column("copy").take(pa.array(owner)), pa.array(node - starts[owner])],
-                names=["node", "before", "after", "doc", "copy", "at"],
+                [pa.array(gram[first]), pa.array(hashes.between(at, at + edges + least - 1).view(np.int64)), part.column("doc").take(pa.array(of)),
+                 part.column("copy").take(pa.array(of)), pa.array(at - starts[of]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.of(least - 1)[node].view(np.int64)))],
+                names=["gram", "words", "doc", "copy", "start", "nodes"],
             )
 
-    nodes = stored(texts.join(asked, "doc").mapInArrow(link, "node long, before long, after long, doc long, copy long, at long"), "passage-nodes")
+    schema = "gram long, words long, doc long, copy long, start long, nodes array<long>"
+    paths = texts.join(asked, "doc").withColumn("copy", F.xxhash64("text")).mapInArrow(follow, schema)
+    same = ["gram", "words"]
+    kinds = paths.groupBy(*same).agg(F.min("doc").alias("source"), F.max("doc").alias("latest"))
+    mixed = kinds.groupBy("gram").agg((F.min("words") != F.max("words")).alias("mixed"))
+    asked_kinds = kinds.join(mixed, "gram").where("mixed or source < latest").select(*same, "source", "mixed")
+    found = stored(
+        paths.join(asked_kinds, same).where("mixed or doc > source").select(
+            "doc", "copy", "start", (F.size("nodes") + F.lit(least - 2)).alias("words"),
+            F.when(F.col("doc") == F.col("source"), F.col("nodes")).alias("nodes"),
+        ),
+        "passages",
+    )
+    whole = found.where("nodes is null").select("doc", "copy", "start", (F.col("start") + F.col("words")).alias("stop"))
+    return whole.unionByName(_shared_parts(found.where("nodes is not null"), least))
+
+
+def _shared_parts(paths: DataFrame, least: int) -> DataFrame:
+    """The parts of paths (``doc``, ``copy``, ``start``, ``nodes``) that an earlier document has in another path."""
+    near = lambda i: F.coalesce(F.get("nodes", F.col("i") + i), F.lit(0))
+    nodes = paths.select("doc", "copy", "start", "nodes", F.posexplode("nodes").alias("i", "node")).select(
+        "doc", "copy", "start", "i", "node", near(-1).alias("before"), near(1).alias("after")
+    )
     sides = [f(c).alias(f"{n}_{c}") for c in ("before", "after") for n, f in (("low", F.min), ("high", F.max))]
     junctions = nodes.groupBy("node").agg(*sides).where("low_before != high_before or low_after != high_after").select("node", F.lit(True).alias("junction"))
     ends = nodes.join(junctions, "node", "left").where("junction or before = 0 or after = 0")
-    along = Window.partitionBy("doc", "copy").orderBy("at")
-    passed = ends.select(
-        "doc", "copy", F.col("at").alias("start"), F.col("after").alias("first"),
-        F.lead("before").over(along).alias("last"), (F.lead("at").over(along) - F.col("at")).alias("edges"),
-    ).where("first != 0")
-    paths = stored(passed, "passages")
-    # Both ends and the length must agree, so texts that only met by an accident of hashing don't share a path.
-    same = ["first", "last", "edges"]
-    sources = paths.groupBy(*same).agg(F.min("doc").alias("source"), F.max("doc").alias("latest")).where("source < latest").drop("latest")
-    return paths.join(sources, same).where("doc > source").select("doc", "copy", "start", (F.col("start") + F.col("edges") + least - 1).alias("stop"), "source")
+    along = Window.partitionBy("doc", "copy", "start").orderBy("i")
+    following = {c: F.lead(c).over(along) for c in ("node", "before", "i")}
+    parts = ends.select(
+        "doc", "copy", (F.col("start") + F.col("i")).alias("start"), F.col("node").alias("first"), F.col("after").alias("second"),
+        following["before"].alias("last_but_one"), following["node"].alias("last"), (following["i"] - F.col("i")).alias("edges"),
+    ).where("second != 0")
+    # Both ends and the length must agree, so texts that only met by an accident of hashing don't share a part.
+    same = ["first", "second", "last_but_one", "last", "edges"]
+    sources = parts.groupBy(*same).agg(F.min("doc").alias("source"), F.max("doc").alias("latest")).where("source < latest")
+    return parts.join(sources, same).where("doc > source").select("doc", "copy", "start", (F.col("start") + F.col("edges") + least - 1).alias("stop"))
 
 
 def without_paths(docs: DataFrame, paths: DataFrame, key: str = "doc_id", text: str = "text", kept: str = "kept", n_words: str = "n_words", n_removed: str = "n_removed") -> DataFrame:
