@@ -5,12 +5,10 @@ words. Where texts agree, they follow the same edges. Most edges are not looked
 
 * Each edge is known by the smallest hash of the four-word grams in it, and equal edges by equal grams. Edges
   whose gram stands in one place of the corpus only are left out.
-* Neighbouring edges with the same gram are one path. Documents with an equal path share all of its edges, so
-  only the earliest one keeps it.
-* Where a gram has several paths, their edges may still be the same in part. The earliest document of each path
-  brings its nodes to the graph. A node where texts begin, end or go on differently is a junction. Between two
-  junctions all texts have the same words, so these edges are compacted to one row for each document, and again
-  only the earliest one keeps them.
+* Neighbouring edges with the same gram don't branch in their text, so they are compacted to one path. Texts
+  with an equal path share all of its edges, and only the earliest one keeps them.
+* Where a gram has several paths, the graph branches: the paths may still have edges in common. Only there are
+  single edges compared, and only those of the earliest text with each path.
 
 Words are parted by ASCII white space. Null and empty texts have no words. Documents are ordered by id; texts
 without an id are left whole and take nothing from others. Rows with one id are one document, so they never
@@ -25,11 +23,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tendertrace.llm.frames import by_bytes, fresh
+from tendertrace.llm.frames import by_bytes, expanded, fresh, squeezed
 from tendertrace.plans.workspace import stored
 
 GRAM = 4
@@ -63,7 +61,7 @@ class Hashes:
     def between(self, start: np.ndarray | slice, stop: np.ndarray | slice) -> np.ndarray:
         runs = (self.sums[stop] - self.sums[start]) * self.shrink[start]
         runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return np.maximum(runs ^ (runs >> np.uint64(32)), np.uint64(1))  # zero stands for no node
+        return runs ^ (runs >> np.uint64(32))
 
     def of(self, length: int) -> np.ndarray:
         """The hashes of all runs of ``length`` words."""
@@ -100,89 +98,79 @@ def _paths(of: np.ndarray, at: np.ndarray, gram: np.ndarray) -> np.ndarray:
 def repeated_paths(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 13) -> DataFrame:
     """What documents share with earlier ones: ``doc``, ``copy``, ``start`` and ``stop`` (in words).
 
-    ``copy`` is a hash that tells texts with one id apart. ``key`` is a whole number; ``least`` is 5 or more.
+    ``copy`` is zero, or where ids are repeated a hash that tells their texts apart. ``key`` is a whole number;
+    ``least`` is 5 or more.
     """
-    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-
-    def know(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in by_bytes(batches, "text", PART):
-            words, starts = _split(part.column("text"))
-            of, at, gram = _edges(Hashes(_hashes(words)), starts, least)
-            first = _paths(of, at, gram)[:-1]
-            yield pa.RecordBatch.from_arrays([pa.array(gram[first]), part.column("doc").take(pa.array(of[first]))], names=["gram", "doc"])
-
-    grams = texts.mapInArrow(know, "gram long, doc long")
-    shared = grams.groupBy("gram").count().where("count > 1").select("gram")
-    asked = stored(grams.join(shared, "gram").groupBy("doc").agg(F.collect_set("gram").alias("grams")), "passage-grams")
+    named = docs.where(F.col(key).isNotNull())
+    unique = named.groupBy(key).count().where("count > 1").isEmpty()
+    copy = F.lit(0).cast("long") if unique else F.xxhash64(text)
+    texts = named.select(F.col(key).cast("long").alias("doc"), copy.alias("copy"), F.col(text).alias("text"))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The paths of each text whose gram is asked for, with their nodes and a hash of all their words."""
+        """The paths of each text: their gram, a hash of all their words, their place and number of edges."""
         for part in by_bytes(batches, "text", PART):
             words, starts = _split(part.column("text"))
             hashes = Hashes(_hashes(words))
             of, at, gram = _edges(hashes, starts, least)
-            lists = part.column("grams")
-            wanted = pd.MultiIndex.from_arrays([np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()])
-            known = pd.MultiIndex.from_arrays([of, gram]).isin(wanted)
-            of, at, gram = of[known], at[known], gram[known]
             bounds = _paths(of, at, gram)
             first, edges = bounds[:-1], np.diff(bounds)
             of, at = of[first], at[first]
-            ends = np.append(0, np.cumsum(edges + 1))  # a path has one node more than edges
-            node = np.arange(ends[-1]) - np.repeat(ends[:-1] - at, edges + 1)
+            row = pa.array(of)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(gram[first]), pa.array(hashes.between(at, at + edges + least - 1).view(np.int64)), part.column("doc").take(row),
+                 part.column("copy").take(row), pa.array((at - starts[of]).astype(np.int32)), pa.array(edges.astype(np.int32))],
+                names=["gram", "words", "doc", "copy", "start", "edges"],
+            )
+
+    paths = texts.mapInArrow(follow, "gram long, words long, doc long, copy long, start int, edges int")
+    shared = paths.groupBy("gram").count().where("count > 1").select("gram")
+    found = stored(paths.join(shared, "gram"), "shared-paths")
+    kinds = found.groupBy("gram", "words").agg(F.min("doc").alias("source"), F.max("doc").alias("latest"))
+    branching = found.groupBy("gram").agg((F.min("words") != F.max("words")).alias("branching"))
+    known = kinds.join(branching, "gram").where("branching or source < latest").drop("latest")
+    judged = stored(found.join(known, ["gram", "words"]).where("branching or doc > source").select(
+        "doc", "copy", "start", "edges", (F.col("doc") > F.col("source")).alias("later")), "judged-paths")
+    whole = judged.where("later").select("doc", "copy", "start", (F.col("start") + F.col("edges") + least - 1).alias("stop"))
+    return whole.unionByName(_repeated_edges(texts, judged.where("not later"), least))
+
+
+def _repeated_edges(texts: DataFrame, paths: DataFrame, least: int) -> DataFrame:
+    """The edges of some ``paths`` that an earlier document has in another one of them."""
+    lists = paths.groupBy("doc", "copy").agg(F.collect_set(F.struct("start", "edges")).alias("paths"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in expanded(batches, "text", "size", PART):
+            words, starts = _split(part.column("text"))
+            lists = part.column("paths")
+            of = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+            first, edges = (lists.flatten().field(c).to_numpy() for c in ("start", "edges"))
+            ends = np.append(0, np.cumsum(edges))
+            at = np.arange(ends[-1]) - np.repeat(ends[:-1] - first, edges)
+            of = np.repeat(of, edges)
+            hashes = Hashes(_hashes(words)).of(least)[at + starts[of]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram[first]), pa.array(hashes.between(at, at + edges + least - 1).view(np.int64)), part.column("doc").take(pa.array(of)),
-                 part.column("copy").take(pa.array(of)), pa.array(at - starts[of]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.of(least - 1)[node].view(np.int64)))],
-                names=["gram", "words", "doc", "copy", "start", "nodes"],
+                [pa.array(hashes.view(np.int64)), part.column("doc").take(pa.array(of)), part.column("copy").take(pa.array(of)), pa.array(at.astype(np.int32))],
+                names=["edge", "doc", "copy", "start"],
             )
 
-    schema = "gram long, words long, doc long, copy long, start long, nodes array<long>"
-    paths = texts.join(asked, "doc").withColumn("copy", F.xxhash64("text")).mapInArrow(follow, schema)
-    same = ["gram", "words"]
-    kinds = paths.groupBy(*same).agg(F.min("doc").alias("source"), F.max("doc").alias("latest"))
-    mixed = kinds.groupBy("gram").agg((F.min("words") != F.max("words")).alias("mixed"))
-    asked_kinds = kinds.join(mixed, "gram").where("mixed or source < latest").select(*same, "source", "mixed")
-    found = stored(
-        paths.join(asked_kinds, same).where("mixed or doc > source").select(
-            "doc", "copy", "start", (F.size("nodes") + F.lit(least - 2)).alias("words"),
-            F.when(F.col("doc") == F.col("source"), F.col("nodes")).alias("nodes"),
-        ),
-        "passages",
-    )
-    whole = found.where("nodes is null").select("doc", "copy", "start", (F.col("start") + F.col("words")).alias("stop"))
-    return whole.unionByName(_shared_parts(found.where("nodes is not null"), least))
-
-
-def _shared_parts(paths: DataFrame, least: int) -> DataFrame:
-    """The parts of paths (``doc``, ``copy``, ``start``, ``nodes``) that an earlier document has in another path."""
-    near = lambda i: F.coalesce(F.get("nodes", F.col("i") + i), F.lit(0))
-    nodes = paths.select("doc", "copy", "start", "nodes", F.posexplode("nodes").alias("i", "node")).select(
-        "doc", "copy", "start", "i", "node", near(-1).alias("before"), near(1).alias("after")
-    )
-    sides = [f(c).alias(f"{n}_{c}") for c in ("before", "after") for n, f in (("low", F.min), ("high", F.max))]
-    junctions = nodes.groupBy("node").agg(*sides).where("low_before != high_before or low_after != high_after").select("node", F.lit(True).alias("junction"))
-    ends = nodes.join(junctions, "node", "left").where("junction or before = 0 or after = 0")
-    along = Window.partitionBy("doc", "copy", "start").orderBy("i")
-    following = {c: F.lead(c).over(along) for c in ("node", "before", "i")}
-    parts = ends.select(
-        "doc", "copy", (F.col("start") + F.col("i")).alias("start"), F.col("node").alias("first"), F.col("after").alias("second"),
-        following["before"].alias("last_but_one"), following["node"].alias("last"), (following["i"] - F.col("i")).alias("edges"),
-    ).where("second != 0")
-    # Both ends and the length must agree, so texts that only met by an accident of hashing don't share a part.
-    same = ["first", "second", "last_but_one", "last", "edges"]
-    sources = parts.groupBy(*same).agg(F.min("doc").alias("source"), F.max("doc").alias("latest")).where("source < latest")
-    return parts.join(sources, same).where("doc > source").select("doc", "copy", "start", (F.col("start") + F.col("edges") + least - 1).alias("stop"))
+    edges = squeezed(texts, "text", "size").join(lists, ["doc", "copy"]).mapInArrow(compare, "edge long, doc long, copy long, start int")
+    edges = stored(edges, "branching-edges")
+    sources = edges.groupBy("edge").agg(F.min("doc").alias("source"), F.max("doc").alias("latest")).where("source < latest")
+    return edges.join(sources, "edge").where("doc > source").select("doc", "copy", "start", (F.col("start") + least).alias("stop"))
 
 
 def without_paths(docs: DataFrame, paths: DataFrame, key: str = "doc_id", text: str = "text", kept: str = "kept", n_words: str = "n_words", n_removed: str = "n_removed") -> DataFrame:
     """``docs`` with the words that are left (joined by single spaces), the number of words and of those removed."""
     given = docs.columns
-    doc, copy, spans = (fresh(docs, c) for c in ("_doc", "_copy", "_spans"))
+    doc, copy, spans, size = (fresh(docs, c) for c in ("_doc", "_copy", "_spans", "_size"))
     lists = paths.groupBy(F.col("doc").alias(doc), F.col("copy").alias(copy)).agg(F.collect_list(F.struct("start", "stop")).alias(spans))
-    rows = docs.join(lists, (F.col(key).cast("long") == F.col(doc)) & (F.xxhash64(text) == F.col(copy)), "left").select(*given, spans)
+    own = fresh(docs, "_own")
+    rows = squeezed(docs.withColumn(own, F.xxhash64(text)), text, size).join(
+        lists, (F.col(key).cast("long") == F.col(doc)) & F.col(copy).isin(F.lit(0), F.col(own)), "left"
+    ).select(*given, size, spans)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in by_bytes(batches, text, PART):
+        for part in expanded(batches, text, size, PART):
             words, starts = _split(part.column(text))
             lists = part.column(spans)
             begin = np.repeat(starts[:-1], pc.list_value_length(lists).fill_null(0).to_numpy())
