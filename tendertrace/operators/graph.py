@@ -4,11 +4,12 @@ Pairs are counted directly: the suppliers of each tender are paired, and pairs a
 aggregates. Suppliers that entered too few tenders to reach the wanted number are left out first. The
 work is the number of (tender, pair) combinations, which the counts need in any case.
 
-Groups are connected components of the pairs.
+Groups are connected components of the pairs. Rings are groups whose members all entered the same tenders.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,3 +103,34 @@ def cobidding_components(
     return comp.join(sizes, "component", "inner").select(
         F.col("vertex").alias("nu_CPFCNPJ"), F.col("component").alias("id_Grupo"), "qt_Membros"
     )
+
+
+def bidding_rings(participantes: DataFrame, min_common: int = 3, min_members: int = 3) -> DataFrame:
+    """Groups of suppliers that entered at least ``min_common`` tenders together.
+
+    A group is reported if no further supplier entered all of its common tenders, so a smaller group stands beside
+    a larger one only if it has more tenders in common. Returns ``fornecedores`` (ascending ids), their number and
+    the number of common tenders.
+
+    Frequent sets are found by FP-growth, which deals the tenders over tasks by supplier. Suppliers that always
+    enter the same tenders would multiply the sets, so they are merged to one before and told apart afterwards.
+    """
+    entered = tender_incidence(participantes)
+    tender = [F.xxhash64(F.lit(i), *TK) for i in range(2)]
+    habits = entered.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"), *[F.bit_xor(h).alias(f"_h{i}") for i, h in enumerate(tender)])
+    twins = habits.where(F.col("_n") >= min_common).groupBy("_n", "_h0", "_h1").agg(F.min("_s").alias("_twin"), F.collect_list("_s").alias("_members"))
+    twins = stored(twins.select("_twin", "_members"), "bidding-ring-members")
+    tenders = stored(entered.join(twins, F.col("_s") == F.col("_twin")).groupBy(*TK).agg(F.collect_list("_twin").alias("items")), "bidding-ring-tenders")
+    count = tenders.count()
+    # The support is a share; half a tender less keeps rounding from leaving out sets that just reach the number.
+    growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_common - 0.5) / max(1, count)), numPartitions=tenders.sparkSession.sparkContext.defaultParallelism)
+    found = growth.fit(tenders).freqItemsets if count else tenders.select("items", F.lit(0).cast("long").alias("freq")).limit(0)
+    sets = stored(found.select(F.array_sort("items").alias("items"), "freq"), "bidding-ring-sets")
+    smaller = sets.select("freq", F.explode(F.transform("items", lambda x: F.array_remove("items", x))).alias("items"))
+    closed = sets.join(smaller, ["items", "freq"], "left_anti").withColumn("_id", F.monotonically_increasing_id())
+    members = closed.select("_id", "freq", F.explode("items").alias("_twin")).join(twins, "_twin")
+    return (
+        members.groupBy("_id", "freq").agg(F.array_sort(F.flatten(F.collect_list("_members"))).alias("fornecedores"))
+        .select("fornecedores", F.size("fornecedores").alias("qt_Fornecedores"), F.col("freq").alias("qt_Comuns"))
+        .where(F.col("qt_Fornecedores") >= min_members)
+    )

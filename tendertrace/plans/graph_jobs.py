@@ -33,3 +33,8 @@ def cobidding_components(spark: SparkSession, root: str) -> DataFrame:
     The rounds are stored in the session's shared folder, which cuts the lineage between them.
     """
     return graph.cobidding_components(tables(spark, root).participantes, 3, 0.5)
+
+
+def bidding_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of three or more suppliers that entered at least three tenders together."""
+    return graph.bidding_rings(tables(spark, root).participantes)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tendertrace.operators import market
-from tendertrace.operators import quality
+from tendertrace.operators import market, quality, series, sketches
 from tendertrace.plans.extracts import commitment_ledger, commitment_ledger_sql, tender_winners, tender_winners_sql
+from tendertrace.plans.workspace import stored
 from tendertrace.sources import tables
 
 ALL_YEARS = (2003, 2018)
@@ -473,3 +475,28 @@ SELECT s.cd_UGestora, s.dt_Ano, count(*) AS qt_Fornecedores, count(*) FILTER (WH
            AS pr_Recorrentes
 FROM s JOIN f USING (cd_UGestora, cd_Credor) GROUP BY 1, 2
 """
+
+
+def spending_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a buying unit's level of spending changed."""
+    return series.spending_breaks(tables(spark, root).pagamentos)
+
+
+def supplier_overlap_sketches(
+    spark: SparkSession, root: str, first_month: date = date(2014, 1, 1), last_month: date = date(2014, 12, 1)
+) -> DataFrame:
+    """How many suppliers any two municipalities share in a range of months, from stored monthly summaries."""
+    t = tables(spark, root)
+    summaries = stored(sketches.monthly_suppliers(t.empenhos, t.pagamentos), "monthly-suppliers")
+    return sketches.supplier_overlap(summaries, first_month, last_month)
+
+
+SUPPLIER_OVERLAP_SQL = """
+WITH s AS (SELECT DISTINCT right(cd_UGestora, 3) AS m, cd_Credor
+           FROM pagamentos JOIN empenhos USING (cd_UGestora, dt_Ano, cd_UnidOrcamentaria, nu_Empenho)
+           WHERE dt_Pagamento BETWEEN '2014-01-01' AND '2014-12-31'),
+n AS (SELECT m, count(*) AS n FROM s GROUP BY 1),
+c AS (SELECT a.m AS a, b.m AS b, count(*) AS n FROM s a JOIN s b ON a.cd_Credor = b.cd_Credor AND a.m < b.m GROUP BY 1, 2)
+SELECT a.m AS cd_MunicipioA, b.m AS cd_MunicipioB, a.n AS qt_A, b.n AS qt_B, coalesce(c.n, 0) AS qt_Comuns
+FROM n a JOIN n b ON a.m < b.m LEFT JOIN c ON c.a = a.m AND c.b = b.m
+"""

@@ -127,7 +127,8 @@ def in_fiscal_years(years: list) -> F.Column:
     return wanted | F.col("dt_Ano").isNull() if None in years else wanted
 
 
-def _arrivals(spark: SparkSession, table: str, source: str, max_files: int) -> DataFrame:
+def arrivals(spark: SparkSession, table: str, source: str, max_files: int) -> DataFrame:
+    """A table read as a stream of the files that land in a folder or match a glob."""
     return spark.readStream.schema(schema(table)).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
@@ -136,10 +137,10 @@ def instalment_stream(spark: SparkSession, payments_source: str, reversals_sourc
 
     ``*_source`` are folders or globs where new Parquet files of the tables land.
     """
-    pay = _arrivals(spark, "pagamentos", payments_source, max_files).select(
+    pay = arrivals(spark, "pagamentos", payments_source, max_files).select(
         *IK, F.col("vl_Pagamento").alias("_pay"), F.lit(1).alias("_n"), F.lit(None).cast(_MONEY).alias("_rev")
     )
-    rev_raw = _arrivals(spark, "estorno_pagamento", reversals_source, max_files)
+    rev_raw = arrivals(spark, "estorno_pagamento", reversals_source, max_files)
     rev = reversals(rev_raw).select(
         *IK, F.lit(None).cast(_MONEY).alias("_pay"), F.lit(0).alias("_n"), F.col("vl_Estorno").alias("_rev")
     )
@@ -219,7 +220,7 @@ def run_daily_receipts_stream(
     Payments are joined to the static commitment table for their creditor;
     payments without a commitment or without a date are dropped.
     """
-    pay = _arrivals(spark, "pagamentos", payments_source, max_files)
+    pay = arrivals(spark, "pagamentos", payments_source, max_files)
     daily = (
         pay.where(F.col("dt_Pagamento").isNotNull())
         .join(empenhos.select(*CK, "cd_Credor"), CK, "inner")
