@@ -13,13 +13,13 @@ row may be; the default covers all fiscal years, so nothing is ever lost. A shor
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tendertrace.operators.ledger import reversals
 from tendertrace.schemas import CK, IK, MONEY_SUM
@@ -46,18 +46,37 @@ def first_excess(days: dict[int, Decimal], limit: Decimal) -> tuple[int | None,
     return None, None
 
 
-def _watch(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add the arrived payments of one commitment to its days; returns its alert if that changed."""
-    old_days, old_sums, alert, paid = state.get if state.exists else ([], [], None, None)
-    days = dict(zip(old_days, old_sums, strict=True))
-    for rows in arrived:
-        for day, value in zip(rows["day"], rows["vl_Pagamento"], strict=True):
-            days[int(day)] = days.get(int(day), Decimal(0)) + value
-    found = first_excess(days, key[-1])
-    state.update((list(days), list(days.values()), *found))
-    if found != (alert, paid):
-        day, total = found
-        yield pd.DataFrame([[*key, None if day is None else _EPOCH + timedelta(day), total]], columns=[*_KEY, "dt_Alerta", "vl_Pago"])
+class _Watch(StatefulProcessor):
+    """Adds arrived payments to the days of their commitment and returns its alert if that changed."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._known = handle.getValueState("payments", _STATE)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        old_days, old_sums, *alert = self._known.get() or ([], [], None, None)
+        days = dict(zip(old_days, old_sums, strict=True))
+        for row in rows:
+            days[row.day] = days.get(row.day, Decimal(0)) + row.vl_Pagamento
+        day, paid = first_excess(days, key[-1])
+        self._known.update((list(days), list(days.values()), day, paid))
+        if [day, paid] != alert:
+            found = (None if day is None else _EPOCH + timedelta(day), paid)
+            yield Row(**dict(zip([*_KEY, "dt_Alerta", "vl_Pago"], [*key, *found], strict=True)))
+
+    def close(self) -> None:
+        pass
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, which this kind of state needs."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def run_overpayment_alerts(
@@ -74,13 +93,14 @@ def run_overpayment_alerts(
         .join(valued, CK).select(*_KEY, F.unix_date("dt_Pagamento").alias("day"), "vl_Pagamento")
     )
     columns = {**ALERTS.keys, **ALERTS.values}
-    alerts = payments.groupBy(*_KEY).applyInPandasWithState(
-        _watch, ", ".join(f"{c} {columns[c]}" for c in [*_KEY, "dt_Alerta", "vl_Pago"]), _STATE, "update", GroupStateTimeout.NoTimeout
+    alerts = payments.groupBy(*_KEY).transformWithState(
+        _Watch(), ", ".join(f"{c} {columns[c]}" for c in [*_KEY, "dt_Alerta", "vl_Pago"]), "update", "none"
     )
     writer = alerts.writeStream.outputMode("update").option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(
         lambda batch, batch_id: ALERTS.append(batch, work_dir, batch_id)
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with _state_on_disk(spark):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_overpayment_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
