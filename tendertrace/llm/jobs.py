@@ -97,9 +97,8 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
 
 
 def packed_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    pieces = packing.token_pieces(docs, "doc_id", "text", tokenizer_file, end_id=2)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.packed(stored(digests, "token-pieces"), ["doc_id", "start"])
+    pieces = packing.token_pieces(docs, "doc_id", "text", tokenizer_file, end_id=2, digest=True)
+    return packing.packed(stored(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), "token-pieces"), ["doc_id", "start"])
 
 
 def sentence_piece_ids(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -168,17 +167,23 @@ def pack_kept(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id; those without an id stay."""
-    found = near_duplicates.groups(docs).select(F.col("doc_id").alias("_id"), "class_id")
-    kept = found.where(F.col("_id") == F.col("class_id")).select(F.col("_id").alias("doc_id")).distinct()
-    once = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(docs.where(F.col("doc_id").isNull()))
+    """Of each group of near duplicates, the document with the smallest id (any one, if ids are null or repeated)."""
+    row = fresh(docs, "_row")
+    rows = repeated_text.numbered(docs, "doc_id", row)
+    found = near_duplicates.groups(rows.select(F.col(row).alias("doc_id"), "text"))
+    kept = found.where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents without passages of over 50 words that occur more than once."""
-    cut = repeated_text.without_spans(docs, repeated_text.repeated_word_spans(docs), words=True)
-    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    # Numbered names can't clash with those that the search adds.
+    names = [f"given_{i}" for i in range(len(docs.columns))]
+    of = dict(zip(docs.columns, names, strict=True))
+    text = of["text"]
+    rows = repeated_text.numbered(docs.toDF(*names), of["doc_id"], "row")
+    cut = repeated_text.without_spans(rows, repeated_text.repeated_word_spans(rows, "row", text), "row", text, words=True)
+    cut = cut.withColumn(text, F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col(text)))
+    if "n_chars" in of:
+        cut = cut.withColumn(of["n_chars"], F.char_length(text).cast(docs.schema["n_chars"].dataType))
+    return cut.select(*[F.col(new).alias(old) for old, new in of.items()])

@@ -15,9 +15,11 @@ sorted in one task.
 from __future__ import annotations
 
 import os
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -50,8 +52,8 @@ class WordTokenizer:
         for word in [w for w in words if MARK[:2] in w]:  # may hold special tokens of its own
             self.known[word] = np.asarray(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         plain = [w for w in words if MARK[:2] not in w]
-        for at in range(0, len(plain), 2000):
-            some = plain[at : at + 2000]
+        for at in range(0, len(plain), 200):
+            some = plain[at : at + 200]
             ids = np.asarray(self.tokenizer.encode_batch_fast([MARK.join(some) + MARK], add_special_tokens=False)[0].ids, "<u4")
             ends, data = (np.flatnonzero(ids == mark) * 4).tolist(), ids.tobytes()
             for word, start, end in zip(some, [0, *(e + 4 for e in ends)], ends, strict=False):
@@ -79,17 +81,24 @@ class WordTokenizer:
         return ids[places], np.append(0, ends)[bounds]
 
 
-def token_pieces(docs: DataFrame, key: str, text: str, tokenizer_file: str, end_id: int, most: int = 4096) -> DataFrame:
+@lru_cache(maxsize=1)
+def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """One tokenizer per process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(tokenizer_file)
+
+
+def token_pieces(docs: DataFrame, key: str, text: str, tokenizer_file: str, end_id: int, most: int = 4096, digest: bool = False) -> DataFrame:
     """Each document's ids, ended by ``end_id``, in pieces of ``most`` ids and a rest.
 
     Returns ``key``, ``start`` (ids before the piece), ``length``, ``doc_tokens`` (ids of the document)
-    and ``ids`` (unsigned 32-bit little-endian integers, one after the other).
+    and ``ids`` (unsigned 32-bit little-endian integers, one after the other), or with ``digest`` only their
+    checksum ``ids_crc32``.
     """
     kind = docs.schema[key].dataType.simpleString()
-    names = [key, "start", "length", "doc_tokens", "ids"]
+    names = [key, "start", "length", "doc_tokens", "ids_crc32" if digest else "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = word_tokenizer(tokenizer_file)
         for part in by_bytes(batches, text, 24 << 20):
             ids, starts = tokenizer.ids(part.column(text))
             sizes = np.diff(starts) + 1
@@ -98,13 +107,18 @@ def token_pieces(docs: DataFrame, key: str, text: str, tokenizer_file: str, end_
             doc = np.repeat(np.arange(len(sizes)), pieces)
             start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
             length = np.minimum(most, sizes[doc] - start)
-            offsets = pa.py_buffer(np.append(0, np.cumsum(length) * 4).astype(np.int32))
+            ends = np.append(0, np.cumsum(length) * 4)
+            if digest:
+                data = memoryview(ids.tobytes())
+                last = pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.int64())
+            else:
+                last = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays([
                 part.column(key).take(pa.array(doc)), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                pa.array(sizes[doc], pa.int64()), pa.Array.from_buffers(pa.binary(), len(doc), [None, offsets, pa.py_buffer(ids)]),
+                pa.array(sizes[doc], pa.int64()), last,
             ], names=names)
 
-    schema = f"`{key}` {kind}, start long, length long, doc_tokens long, ids binary"
+    schema = f"`{key}` {kind}, start long, length long, doc_tokens long, {names[-1]} {'long' if digest else 'binary'}"
     return docs.select(key, text).mapInArrow(cut, schema)
 
 

@@ -100,12 +100,15 @@ def scores(net: Network, texts: list[np.ndarray]) -> np.ndarray:
 
 
 def fit(texts: list[bytes], good: list[int], rounds: int = 12, batch: int = 32, rate: float = 0.003, seed: int = 5) -> Network:
-    """Train by Adam on the log loss; the gradient of a filter flows to the one chunk it responded to most."""
+    """Train by Adam on the log loss; the gradient of a filter flows to the one chunk it responded to most.
+
+    Without texts, the network stays as it begins.
+    """
     net, rng = Network.initial(), np.random.default_rng(seed)
     names = [f.name for f in fields(Network)]
     moments = {n: (np.zeros_like(getattr(net, n)), np.zeros_like(getattr(net, n))) for n in names}
     blocks, target, t = [as_blocks(np.frombuffer(x, np.uint8)) for x in texts], np.asarray(good, np.float32), 0
-    for round_ in range(rounds):
+    for round_ in range(rounds if texts else 0):
         for some in np.array_split(rng.permutation(len(blocks)), -(-len(blocks) // batch)):
             at, best = [], []
             for i in some:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendertrace.llm.frames import bind, fresh
+from tendertrace.plans.workspace import stored
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
@@ -154,7 +155,8 @@ def judged(docs: DataFrame, column: str, kept: str, group_by: tuple[str, str] =
     ``docs`` is read twice, for the limits and for the verdicts, so pass a stored table.
     """
     lang, source, bound = fresh(docs, "_lang"), fresh(docs, "_source"), fresh(docs, "_limits")
-    table = limits(docs, column, group_by, least).toDF(lang, source, bound)
+    # Stored, so that its size is known before the join: while it is small, the texts need no shuffle.
+    table = stored(limits(docs, column, group_by, least).toDF(lang, source, bound), "quality-limits")
     outside = F.lit(False)
     for i, m in enumerate(MEASURES):
         value, limit = _value(F.col(column), m.name), F.col(bound)[i]

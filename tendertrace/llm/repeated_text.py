@@ -142,11 +142,11 @@ def _texts(part: pa.RecordBatch, column: str) -> list[np.ndarray]:
 
 
 def numbered(docs: DataFrame, key: str, row: str) -> DataFrame:
-    """``docs`` with a column ``row`` to search by: the key, or for rows without one a number below all keys."""
-    low = min(0, docs.agg(F.min(F.col(key).cast("long"))).first()[0] or 0)
+    """``docs`` with a column ``row`` that tells all rows apart: the key, or other numbers if keys are null or repeated."""
+    if docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
+        return docs.withColumn(row, F.col(key).cast("long"))
     # Stored, as each reading could number them differently.
-    others = stored(docs.where(F.col(key).isNull()).withColumn(row, F.lit(low - 1).cast("long") - F.monotonically_increasing_id()), "texts-without-key")
-    return docs.where(F.col(key).isNotNull()).withColumn(row, F.col(key).cast("long")).unionByName(others)
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 400, pool: int = 6000) -> DataFrame:
@@ -179,7 +179,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     wanted = whole.where("mixed").groupBy("one.doc").agg(F.collect_list(F.struct("one.at", "gram", "n")).alias("wanted"))
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What stands before and after each wanted gram, with zeros beyond the ends of the text."""
+        """What stands before and after each wanted gram; what lies beyond the ends of the text is zero for now."""
         for part in by_bytes(batches, "text", 8 << 20):
             rows = {"gram": [], "doc": [], "at": [], "n": [], "size": [], "sides": []}
             for doc, raw, asked in zip(part.column("doc").to_pylist(), _texts(part, "text"), part.column("wanted").to_pylist(), strict=True):
@@ -201,6 +201,10 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
         symbols[:, :side], symbols[:, side + 1 : -1] = sides[:, :side], sides[:, side:]
         symbols[:, side] = 256 + rows["gram"].factorize()[0]  # the gram that they share is one symbol
         symbols[:, -1] = 256 + m + np.arange(m)
+        # Places beyond the ends of a text equal nothing, not even each other.
+        place = rows["at"].to_numpy()[:, None] + np.concatenate([np.arange(-side, 0), [0], np.arange(GRAM, GRAM + side), [0]])
+        beyond = (place < 0) | (place >= rows["size"].to_numpy()[:, None])
+        symbols[beyond] = 256 + 2 * m + np.arange(np.count_nonzero(beyond))
         starts = repeated_starts(symbols.ravel(), window).reshape(m, -1)[:, :window]
         first = rows["at"].to_numpy()[:, None] - side + np.arange(window)
         starts = starts & (first >= 0) & (first + least <= rows["size"].to_numpy()[:, None]) & (rows["n"].to_numpy() == 1)[:, None]
