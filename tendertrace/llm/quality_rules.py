@@ -25,27 +25,43 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
 
 
+UPPER = (*(i / 100 for i in range(50, 100)), 0.995, 1.0)  # quantiles between which gaps are looked for
+CLEAR = 2.0
+
+
 @dataclass(frozen=True)
 class Measure:
-    """A share or rate of the text, and how far from the group's median it may lie.
+    """A share or rate of the text that is cut off where the group's own values leave a clear gap.
 
-    The allowed distance is ``spreads`` times the distance between the median and the tenth
-    percentile (the ninetieth, for a lower limit), and never under ``slack``: in a group where all
-    documents agree, a small difference is no fault.
+    Going up from the median (or down, for a lower limit), the first gap between quantiles that is ``CLEAR`` times
+    as wide as all values before it sets the limit in its middle. Without such a gap there is none. ``unit`` is
+    added to the width, so that a group whose values are all equal doesn't take the least difference for a gap.
     """
 
     name: str
-    slack: float
-    spreads: float = 8.0
+    unit: float
     lower: bool = False
 
+    def limit(self, sketch: Column) -> Column:
+        sign = -1 if self.lower else 1
+        at = lambda q: sign * F.kll_sketch_get_quantile_double(sketch, F.lit(1 - q if self.lower else q))
+        quantiles = F.array(*map(at, UPPER))
+
+        def first_gap(found: Column, i: Column) -> Column:
+            low, high = found["q"][i], found["q"][i + 1]
+            return F.when(high - low >= CLEAR * (low - found["start"] + self.unit), (low + high) / 2)
+
+        steps = F.sequence(F.lit(0), F.lit(len(UPPER) - 2))
+        gaps = bind(F.struct(quantiles.alias("q"), at(0.1).alias("start")), lambda x: F.filter(F.transform(steps, lambda i: first_gap(x, i)), F.isnotnull))
+        return sign * F.get(gaps, F.lit(0))
+
 
 MEASURES = (
-    Measure("symbols_per_word", 0.1),
-    Measure("capitals_per_char", 0.3),
-    Measure("chars_per_word", 6.0),
-    Measure("chars_per_word", 3.0, lower=True),
-    Measure("dup_line_share", 0.5),
+    Measure("symbols_per_word", 0.03),
+    Measure("capitals_per_char", 0.05),
+    Measure("chars_per_word", 1.0),
+    Measure("chars_per_word", 1.0, lower=True),
+    Measure("dup_line_share", 0.1),
 )
 
 
@@ -133,13 +149,8 @@ def limits(docs: DataFrame, column: str, group_by: tuple[str, str] = ("lang", "s
     )
 
     def bounds(df: DataFrame, name: str) -> DataFrame:
-        def bound(m: Measure) -> Column:
-            at = lambda q: F.kll_sketch_get_quantile_double(F.col(m.name), F.lit(q))
-            away = F.greatest(F.lit(m.slack), m.spreads * F.abs(at(0.5) - at(0.9 if m.lower else 0.1)))
-            return at(0.5) - away if m.lower else at(0.5) + away
-
         keys = [c for c in ("lang", "source") if c in df.columns]
-        return df.select(*keys, F.when(F.col("n") >= (least if keys else 1), F.array(*map(bound, MEASURES))).alias(name))
+        return df.select(*keys, F.when(F.col("n") >= (least if keys else 1), F.array(*[m.limit(F.col(m.name)) for m in MEASURES])).alias(name))
 
     languages = merged(groups, "lang")
     own, of_lang, of_all = bounds(groups, "own"), bounds(languages, "of_lang"), bounds(merged(languages), "of_all")
