@@ -149,11 +149,11 @@ def numbered(docs: DataFrame, key: str, row: str) -> DataFrame:
     return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 400, pool: int = 6000) -> DataFrame:
+def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 400, pool: int = 1_700_000) -> DataFrame:
     """Per document with repeated strings, ``doc`` and ``spans``: structs of ``start`` and ``stop`` in bytes.
 
     Spans may overlap. ``key`` is a whole number that tells documents apart; rows without one are left out.
-    ``least`` is between 257 and 511. About ``pool`` surroundings are indexed together.
+    ``least`` is between 257 and 511. About ``pool`` bytes of surroundings are indexed together.
     """
     window = least - GRAM + 1
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
@@ -212,7 +212,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
         (row, begin), end = np.nonzero(edges == 1), np.nonzero(edges == -1)[1]
         return pd.DataFrame({"doc": rows["doc"].to_numpy()[row], "start": first[row, 0] + begin, "stop": first[row, 0] + end - 1 + least})
 
-    pools = max(1, whole.where("mixed").count() // pool)
+    pools = max(1, whole.where("mixed").count() * 2 * window // pool)
     partly = around.groupBy(F.pmod(F.xxhash64("gram"), F.lit(pools))).applyInPandas(compare, "doc long, start long, stop long")
     return again.unionByName(partly).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
