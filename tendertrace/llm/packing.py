@@ -42,7 +42,7 @@ class WordTokenizer:
     ``remembered`` words are kept for later texts.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 600_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known, self.remembered = Tokenizer.from_file(tokenizer_file), {}, remembered
 
@@ -67,10 +67,10 @@ class WordTokenizer:
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > self.remembered:
-            self.known.clear()
         self.learn([w for w in distinct if w not in self.known])
         own = [self.known[w] for w in distinct]
+        if len(self.known) > self.remembered:  # not later: an idle process would keep the memory
+            self.known.clear()
         ids, sizes = np.frombuffer(b"".join(own), "<u4"), np.fromiter(map(len, own), np.int64, len(own)) // 4
         which = coded.indices.to_numpy(zero_copy_only=False)
         lengths = sizes[which]
