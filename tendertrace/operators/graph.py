@@ -5,12 +5,13 @@ aggregates. Suppliers that entered too few tenders to reach the wanted number ar
 work is the number of (tender, pair) combinations, which the counts need in any case.
 
 Groups are connected components of the pairs. Rings are groups whose members all entered the same tenders.
+Cores are the densest parts: every member has many partners within the core.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertrace.plans.workspace import stored
@@ -134,3 +135,74 @@ def bidding_rings(participantes: DataFrame, min_common: int = 3, min_members: in
         .select("fornecedores", F.size("fornecedores").alias("qt_Fornecedores"), F.col("freq").alias("qt_Comuns"))
         .where(F.col("qt_Fornecedores") >= min_members)
     )
+
+
+def core_numbers(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """How deep every vertex of an undirected graph lies in its dense parts.
+
+    ``edges`` holds each pair of different vertices once. Returns ``vertex``, its number of neighbours ``degree``
+    and ``core``: the largest k for which some set of vertices contains it and gives each member k neighbours within
+    the set.
+
+    Every vertex starts with its degree and then takes, again and again, the largest h for which h of its neighbours
+    have at least h. These numbers only fall, and stop at the core numbers whatever the order of work. Neighbours are
+    counted by their number before they are shuffled, so a vertex with very many neighbours stays a short list.
+    """
+    ends = edges.select(F.col(src).alias("vertex"), F.col(dst).alias("other"))
+    both = stored(ends.union(ends.select("other", "vertex")), "core-edges")
+    degrees = stored(both.groupBy("vertex").agg(F.count(F.lit(1)).alias("degree")), "core-degrees")
+    cores, total = degrees.select("vertex", F.col("degree").alias("core")), None
+    from_top = Window.partitionBy("vertex").orderBy(F.desc("core"))
+    while (now := cores.agg(F.sum("core")).first()[0]) != total:
+        total = now
+        around = both.join(cores.withColumnRenamed("vertex", "other"), "other").groupBy("vertex", "core").agg(F.count(F.lit(1)).alias("n"))
+        reached = around.select("vertex", F.least("core", F.sum("n").over(from_top)).alias("core"))
+        cores = stored(reached.groupBy("vertex").agg(F.max("core").alias("core")), "core-numbers")
+    return degrees.join(cores, "vertex")
+
+
+def core_components(edges: DataFrame, cores: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """For every vertex, the smallest one connected to it through vertices of its own core number or more.
+
+    ``cores`` has ``vertex`` and ``core``. Returns ``vertex`` and ``component``.
+
+    An edge belongs to the lower core number of its ends, and a level needs the edges of all higher ones. Levels are
+    therefore halved: the components of a range's upper half are found first and stand for their members in the lower
+    half. All ranges of one size are searched together, so the number of searches is the logarithm of the highest core
+    number, and each sees every edge at most once.
+    """
+    of = lambda end, name: cores.select(F.col("vertex").alias(end), F.col("core").alias(name))
+    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).join(of("a", "ka"), "a").join(of("b", "kb"), "b")
+    links = stored(links.select("a", "b", F.least("ka", "kb").alias("level")), "core-links")
+    members = cores.select("vertex", F.col("core").alias("level"), F.col("vertex").alias("label"))
+    top = int(cores.agg(F.max("core")).first()[0] or 0)
+    for bit in range(top.bit_length() - 1, -2, -1):
+        # The last search has one level in each range, and all of its edges count.
+        span = F.shiftright("level", bit + 1)
+        upper = F.col("level").bitwiseAND(1 << bit) != 0 if bit >= 0 else F.lit(True)
+        ends = links.where(upper).select(F.struct(span.alias("span"), F.col("a").alias("id")).alias("src"), F.struct(span.alias("span"), F.col("b").alias("id")).alias("dst"))
+        found = connected_components(ends, "core-components").select(F.col("vertex.span").alias("span"), F.col("vertex.id").alias("id"), F.col("component.id").alias("to"))
+
+        def relabelled(df: DataFrame, column: str) -> DataFrame:
+            changes = ~upper if bit >= 0 else upper
+            keyed = df.join(found, changes & (span == F.col("span")) & (F.col(column) == F.col("id")), "left")
+            return keyed.withColumn(column, F.coalesce("to", column)).select(*df.columns)
+
+        members = stored(relabelled(members, "label"), "core-members")
+        if bit >= 0:
+            links = stored(relabelled(relabelled(links, "a"), "b").where("a != b").distinct(), "core-links")
+    return members.select("vertex", F.col("label").alias("component"))
+
+
+def cobidding_cores(participantes: DataFrame, min_common: int = 3) -> DataFrame:
+    """The densest groups of suppliers that enter the same tenders.
+
+    One row per supplier that shares at least ``min_common`` tenders with another: ``qt_Vizinhos`` such partners, its
+    core number ``nr_Nucleo`` and ``id_Grupo``, the smallest supplier id in the connected part of that core.
+    """
+    pairs = stored(cobidding_pairs(participantes, min_common).select(F.col("fornecedor_a").alias("src"), F.col("fornecedor_b").alias("dst")), "cobidding-edges")
+    cores = stored(core_numbers(pairs), "cobidding-cores")
+    return cores.join(core_components(pairs, cores), "vertex").select(
+        F.col("vertex").alias("nu_CPFCNPJ"), F.col("degree").alias("qt_Vizinhos"), F.col("core").cast("int").alias("nr_Nucleo"),
+        F.col("component").alias("id_Grupo"),
+    )

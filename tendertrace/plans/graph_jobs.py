@@ -38,3 +38,8 @@ def cobidding_components(spark: SparkSession, root: str) -> DataFrame:
 def bidding_rings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of three or more suppliers that entered at least three tenders together."""
     return graph.bidding_rings(tables(spark, root).participantes)
+
+
+def cobidding_cores(spark: SparkSession, root: str) -> DataFrame:
+    """How deep each supplier lies in the dense parts of the co-bidding graph, and its group there."""
+    return graph.cobidding_cores(tables(spark, root).participantes)

@@ -72,3 +72,48 @@ def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
     out = {r.vertex: r.component for r in graph.connected_components(chain, "test").collect()}
     assert out == dict.fromkeys(range(300), 0)
     assert len(rounds) <= 12
+
+
+def _plain_cores(edges):
+    """Core numbers and groups by taking away the vertices with too few neighbours, for each k anew."""
+    around = {}
+    for a, b in edges:
+        around.setdefault(a, set()).add(b)
+        around.setdefault(b, set()).add(a)
+    left, out, k = set(around), {}, 1
+    while left:
+        while weak := {v for v in left if len(around[v] & left) < k}:
+            left -= weak
+        seen = set()
+        for v in sorted(left):
+            if v not in seen:
+                part, queue = {v}, [v]
+                while queue:
+                    new = (around[queue.pop()] & left) - part
+                    part |= new
+                    queue += new
+                seen |= part
+                out |= {u: (len(around[u]), k, v) for u in part}
+        k += 1
+    return out
+
+
+def test_cores_match_plain_peeling(spark):
+    rng = random.Random(11)
+    edges = {tuple(sorted(rng.sample(range(low, low + size), 2))) for low, size, n in [(0, 12, 50), (20, 9, 34), (40, 60, 80)] for _ in range(n)}
+    edges |= {(0, 25), (3, 45), (28, 50)} | {(5, i) for i in range(200, 240)}  # weak links between dense parts, and a star
+    edges |= {(a, b) for a in range(300, 306) for b in range(a + 1, 306)} | {(305, 320), (320, 28)}
+    frame = spark.createDataFrame([(f"{a:03d}", f"{b:03d}") for a, b in edges], "src string, dst string")
+    cores = graph.core_numbers(frame).cache()
+    group = {r.vertex: r.component for r in graph.core_components(frame, cores).collect()}
+    got = {int(r.vertex): (r.degree, r.core, int(group[r.vertex])) for r in cores.collect()}
+    assert got == _plain_cores(edges)
+    assert len({c for _, c, _ in got.values()}) > 3
+
+
+def test_cores_of_suppliers_and_of_none(spark):
+    rows = _participations(random.Random(5))
+    pairs = [(r.fornecedor_a, r.fornecedor_b) for r in graph.cobidding_pairs(table(spark, "participantes", rows), 3).collect()]
+    out = graph.cobidding_cores(table(spark, "participantes", rows))
+    assert {r.nu_CPFCNPJ: (r.qt_Vizinhos, r.nr_Nucleo, r.id_Grupo) for r in out.collect()} == _plain_cores(pairs)
+    assert graph.cobidding_cores(table(spark, "participantes", [])).collect() == []
