@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendertrace.functions import br_date, strip_blank, year_at
@@ -123,47 +123,54 @@ def merged_intervals(intervals: DataFrame) -> DataFrame:
     ).drop("_grp")
 
 
-# Columns that identify one sanction in a registry snapshot, and the columns compared between snapshots.
-SANCTION_IDENTITY = ["cpf_cnpj_sancionado", "numero_processo", "categoria_sancao", "orgao_sancionador", "data_inicio_sancao"]
-SANCTION_CONTENT = ["nome_informado_orgao", "razao_social_receita", "data_final_sancao", "uf_orgao_sancionador"]
+# Registry column -> library column, for what identifies one sanction in a registry snapshot.
+SANCTION_IDENTITY = {
+    "cpf_cnpj_sancionado": "cd_Sancionado",
+    "numero_processo": "numero_processo",
+    "categoria_sancao": "categoria_sancao",
+    "orgao_sancionador": "orgao_sancionador",
+    "data_inicio_sancao": "dt_Inicio",
+}
 
 
-def _snapshot_state(snapshot: DataFrame) -> DataFrame:
-    trimmed = snapshot.select(
-        *[strip_blank(F.col(c)).alias(c) for c in SANCTION_IDENTITY + SANCTION_CONTENT]
-    )
-    return trimmed.groupBy(*SANCTION_IDENTITY).agg(
-        F.array_sort(F.collect_set(F.struct(*SANCTION_CONTENT))).alias("_content")
-    )
+def identified_sanctions(snapshot: DataFrame) -> DataFrame:
+    """One row per snapshot row: what identifies the sanction, its party's name and its end, as trimmed text.
+
+    Empty text becomes NULL. Repeated rows are kept; ``standing`` chooses among them.
+    """
+    names = SANCTION_IDENTITY | {"nome_informado_orgao": "no_Sancionado", "data_final_sancao": "dt_Final"}
+    return snapshot.select(*[strip_blank(F.col(old)).alias(new) for old, new in names.items()])
+
+
+def standing(among: Column) -> Column:
+    """Of one sanction's rows for which ``among`` holds, the smallest (name, end date) as text, NULLs last.
+
+    An aggregate; NULL if there is no such row.
+    """
+    name, end = F.col("no_Sancionado"), F.col("dt_Final")
+    return F.min_by(F.struct(name, end), F.when(among, F.struct(name.isNull(), name, end.isNull(), end)))
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Sanctions added, removed or changed between two snapshots of one registry.
 
     A sanction is identified by party id, case number, category, sanctioning
-    body and start date (text trimmed, empty read as NULL, NULL equal to
-    NULL); it changed when the set of its name, company name, end date and
-    state differs. Repeated identical rows do not count as changes. Each
-    snapshot is reduced to one row per sanction before the comparison, so
-    the full outer join is one-to-one.
+    body and start date (NULL equals NULL). If a snapshot repeats it, the
+    smallest name and end date stand for it; it changed when these differ.
+    Both snapshots are reduced in one aggregation, so a sanction with very
+    many rows is pre-aggregated and nothing is joined.
     """
-    a = _snapshot_state(old).alias("a")
-    b = _snapshot_state(new).alias("b")
-    cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in SANCTION_IDENTITY]
-    joined = a.join(b, cond, "full_outer")
-    kind = (
-        F.when(F.col("a._content").isNull(), F.lit("adicionada"))
-        .when(F.col("b._content").isNull(), F.lit("removida"))
-        .when(F.col("a._content") != F.col("b._content"), F.lit("alterada"))
+    later = F.col("_later")
+    both = identified_sanctions(old).withColumn("_later", F.lit(False)).unionByName(
+        identified_sanctions(new).withColumn("_later", F.lit(True))
     )
-    first_old, first_new = F.col("a._content")[0], F.col("b._content")[0]
-    return joined.select(
-        *[F.coalesce(F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c) for c in SANCTION_IDENTITY],
+    a, b = F.col("_a"), F.col("_b")
+    kind = F.when(a.isNull(), F.lit("adicionada")).when(b.isNull(), F.lit("removida")).when(~a.eqNullSafe(b), F.lit("alterada"))
+    return both.groupBy(*SANCTION_IDENTITY.values()).agg(standing(~later).alias("_a"), standing(later).alias("_b")).select(
+        *SANCTION_IDENTITY.values(),
         kind.alias("tp_Mudanca"),
-        first_old["data_final_sancao"].alias("dt_FinalAnterior"),
-        first_new["data_final_sancao"].alias("dt_FinalNova"),
-        first_old["nome_informado_orgao"].alias("no_Anterior"),
-        first_new["nome_informado_orgao"].alias("no_Novo"),
-    ).where(F.col("tp_Mudanca").isNotNull()).withColumnsRenamed(
-        {"cpf_cnpj_sancionado": "cd_Sancionado", "data_inicio_sancao": "dt_Inicio"}
-    )
+        a["dt_Final"].alias("dt_FinalAntes"),
+        b["dt_Final"].alias("dt_FinalDepois"),
+        a["no_Sancionado"].alias("no_Antes"),
+        b["no_Sancionado"].alias("no_Depois"),
+    ).where(F.col("tp_Mudanca").isNotNull())

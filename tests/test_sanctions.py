@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from tendertrace.operators import sanctions
+from tendertrace.streaming.registries import RegistryHistory
 
 from builders import table
 
@@ -43,24 +48,25 @@ def test_labels_list_a_party_once_per_registry(spark):
     assert flags == {"1": (True, True), "2": (False, True)}
 
 
+IDENTITY = ["cpf_cnpj_sancionado", "numero_processo", "categoria_sancao", "orgao_sancionador", "data_inicio_sancao"]
+
+
 def _brute_changes(old_rows, new_rows):
     def state(rows):
         out = {}
         for r in rows:
             clean = {k: (v.strip() or None) if isinstance(v, str) else v for k, v in r.items()}
-            key = tuple(clean[c] for c in sanctions.SANCTION_IDENTITY)
-            out.setdefault(key, set()).add(tuple(clean[c] for c in sanctions.SANCTION_CONTENT))
-        return out
+            shown = clean["nome_informado_orgao"], clean["data_final_sancao"]
+            out.setdefault(tuple(clean[c] for c in IDENTITY), []).append(shown)
+        return {k: min(v, key=lambda x: [(y is None, y or "") for y in x]) for k, v in out.items()}
 
     a, b = state(old_rows), state(new_rows)
     changes = {}
     for key in a.keys() | b.keys():
-        if key not in a:
-            changes[key] = "adicionada"
-        elif key not in b:
-            changes[key] = "removida"
-        elif a[key] != b[key]:
-            changes[key] = "alterada"
+        kind = "adicionada" if key not in a else "removida" if key not in b else "alterada"
+        if a.get(key) != b.get(key):
+            (name, end), (new_name, new_end) = a.get(key, (None, None)), b.get(key, (None, None))
+            changes[key] = kind, end, new_end, name, new_name
     return changes
 
 
@@ -81,9 +87,25 @@ def test_snapshot_changes_match_a_brute_force_comparison(spark):
             r = {**r, "nome_informado_orgao": f"  {r['nome_informado_orgao']} "}  # padding is not a change
         new.append(r)
     out = sanctions.snapshot_changes(table(spark, "registro_ceis", old), table(spark, "registro_ceis", new))
-    got = {
-        (r.cd_Sancionado, r.numero_processo, r.categoria_sancao, r.orgao_sancionador, r.dt_Inicio): r.tp_Mudanca
-        for r in out.collect()
-    }
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in out.collect()}
     assert got == _brute_changes(old, new)
     assert out.count() == len(got)
+    assert sanctions.snapshot_changes(table(spark, "registro_ceis", new), table(spark, "registro_ceis", new)).count() == 0
+
+
+def test_history_restarts_and_returning_sanctions_begin_anew(spark, tmp_path):
+    shown = lambda *rows: sanctions.identified_sanctions(table(spark, "registro_ceis", rows)).withColumn("tp_Origem", F.lit("CEIS"))
+    a, b = _row("1", "A", "01/01/2015"), _row("2", None, "01/01/2015", "01/01/2020")
+    days = [dt.date(2020, 1, i) for i in range(1, 6)]
+    snapshots = [[a, b], [a], [a, a, b], [{**a, "data_final_sancao": "02/02/2022"}, b], []]
+    for day, rows in zip(days, snapshots, strict=True):
+        store = RegistryHistory(spark, str(tmp_path / "history"))
+        before = sorted(map(str, store.history().collect()))
+        store._stage(day, shown(*rows), store._latest()[1])  # a merge that stopped before its marker
+        assert sorted(map(str, store.history().collect())) == before
+        assert store.merge(day, shown(*rows))
+        assert not store.merge(day, shown(a))
+    got = sorted((r.cd_Sancionado, r.dt_De.day, r.dt_Ate.day, r.no_Sancionado, r.dt_Final) for r in store.history().collect())
+    assert got == [("1", 1, 3, "A", None), ("1", 4, 4, "A", "02/02/2022"), ("2", 1, 1, None, "01/01/2020"), ("2", 3, 4, None, "01/01/2020")]
+    with pytest.raises(ValueError, match="older"):
+        store.merge(dt.date(2019, 1, 1), shown(a))
