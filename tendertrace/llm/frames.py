@@ -68,7 +68,7 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Itera
     """Slices of the batches whose ``column`` (a string or binary one) holds about ``most`` bytes at most.
 
     A single longer value is a slice of its own. Keeps the memory of a Python worker bounded when
-    texts are long.
+    texts are long. What Arrow has set aside is given back after each batch, as idle workers live on.
     """
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
@@ -80,3 +80,4 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Itera
             total += size
         if start < len(sizes):
             yield batch.slice(start)
+        pa.default_memory_pool().release_unused()

@@ -80,7 +80,7 @@ def signatures(docs: DataFrame, key: str, text: str, trees: int, length: int) ->
     factors = rng.integers(1, 2**63, trees * length + 2, dtype=np.uint64) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in by_bytes(batches, text, 8 << 20):
+        for part in by_bytes(batches, text, 2 << 20):
             found, starts = shingles(part.column(text))
             some = np.flatnonzero(np.diff(starts))
             if not len(some):

@@ -233,7 +233,7 @@ def repeated_word_spans(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """Like ``repeated_spans`` for runs of ``least`` words (26 to 51); ``start`` and ``stop`` count words."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in by_bytes(batches, "text", 8 << 20):
+        for part in by_bytes(batches, "text", 2 << 20):
             yield pa.RecordBatch.from_arrays([part.column("doc"), word_codes(part.column("text"))], names=["doc", "text"])
 
     coded = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).mapInArrow(code, "doc long, text binary")
