@@ -90,3 +90,14 @@ def test_the_walk_visits_cells_by_their_sum():
     cells = nearest.walk(a, b, np.ones(42, int), 42)
     sums = [a[c // 7] + b[c % 7] for c in cells]
     assert sorted(cells) == list(range(42)) and sums == sorted(sums, reverse=True)
+
+
+def test_the_lowest_score_tells_which_cells_a_query_visits():
+    rng = np.random.default_rng(6)
+    books, counts = [rng.standard_normal((9, 4)).astype(np.float32) for _ in range(2)], rng.integers(0, 5, 81)
+    for v in rng.standard_normal((20, 8)):
+        blocks, least = nearest.reach(v, books, counts, 60, np.arange(81) // 10, np.ones(81, int))
+        first, second = nearest.half_scores(v, books)
+        cells = nearest.walk(first, second, counts, 60)
+        told = np.flatnonzero((first[:, None] + second >= least).ravel() & (counts > 0))
+        assert sorted(cells) == told.tolist() and blocks.tolist() == sorted({c // 10 for c in cells})
