@@ -1,9 +1,10 @@
 """Streams that compare arriving payments with commitments and with reversals.
 
-*Overpayment alerts* keep, for every commitment, the money paid per day as state of the query. Whenever payments
-arrive, the first day on which the payments so far exceed the commitment is worked out anew. Payments may be
-late: the alert is then corrected. Alerts go to an update log, whose latest row per commitment counts, so each
-commitment has one alert at most, also after a restart or a replayed batch.
+*Overpayment alerts* keep, for every commitment, the money paid per day as state of the query and in an update log.
+Whenever payments arrive, the first day on which the payments so far exceed the commitment is worked out anew from
+the days in the log. Payments may be late: the alert is then corrected. New and changed alerts go to a log of their
+own, whose latest row per commitment counts, so each commitment has one alert at most, also after a restart or a
+replayed batch.
 
 *Prompt reversals* join two streams. Rows wait as state until no partner can arrive any more: once all rows up to
 some day have been seen, payments of more than ``days`` days before it are dropped. ``lateness`` says how late a
@@ -14,62 +15,44 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date, timedelta
-from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tendertrace.operators.ledger import reversals
 from tendertrace.schemas import CK, IK, MONEY_SUM
-from tendertrace.streaming.ledger import MAX_FILES, UpdateLog, arrivals
+from tendertrace.streaming.ledger import MAX_FILES, UpdateLog, arrivals, in_fiscal_years
 
+_COMMITMENT = {"cd_UGestora": "string", "dt_Ano": "int", "cd_UnidOrcamentaria": "string", "nu_Empenho": "string"}
 ALERTS = UpdateLog(
     "alerts",
-    keys={"cd_UGestora": "string", "dt_Ano": "int", "cd_UnidOrcamentaria": "string", "nu_Empenho": "string"},
+    keys=_COMMITMENT,
     values={"cd_Credor": "string", "vl_Empenho": "decimal(18,2)", "dt_Alerta": "date", "vl_Pago": MONEY_SUM},
 )
+PAID_DAYS = UpdateLog(
+    "paid-days",
+    keys={**_COMMITMENT, "cd_Credor": "string", "vl_Empenho": "decimal(18,2)", "dt_Pagamento": "date"},
+    values={"vl_Dia": MONEY_SUM},
+    by_year=True,
+)
 _KEY = [*CK, "cd_Credor", "vl_Empenho"]
-_STATE = f"days array<int>, sums array<{MONEY_SUM}>, alert int, paid {MONEY_SUM}"
-_EPOCH = date(1970, 1, 1)
 REVERSED = "dt_Pagamento date, vl_Pagamento decimal(18,2), dt_Estorno date, vl_Estorno decimal(18,2), qt_Dias int"
 
 
-def first_excess(days: dict[int, Decimal], limit: Decimal) -> tuple[int | None, Decimal | None]:
-    """The first day whose payments so far add up to more than ``limit``, and their sum."""
-    paid = Decimal(0)
-    for day in sorted(days):
-        paid += days[day]
-        if paid > limit:
-            return day, paid
-    return None, None
-
-
-class _Watch(StatefulProcessor):
-    """Adds arrived payments to the days of their commitment and returns its alert if that changed."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._known = handle.getValueState("payments", _STATE)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        old_days, old_sums, *alert = self._known.get() or ([], [], None, None)
-        days = dict(zip(old_days, old_sums, strict=True))
-        for row in rows:
-            days[row.day] = days.get(row.day, Decimal(0)) + row.vl_Pagamento
-        day, paid = first_excess(days, key[-1])
-        self._known.update((list(days), list(days.values()), day, paid))
-        if [day, paid] != alert:
-            found = (None if day is None else _EPOCH + timedelta(day), paid)
-            yield Row(**dict(zip([*_KEY, "dt_Alerta", "vl_Pago"], [*key, *found], strict=True)))
+def first_excess(days: DataFrame) -> DataFrame:
+    """Per commitment, the first day whose payments so far add up to more than its value, and their sum.
 
-    def close(self) -> None:
-        pass
+    Both are NULL for commitments that were never overpaid. ``days`` has one row per commitment and day.
+    """
+    so_far = F.sum("vl_Dia").over(Window.partitionBy(*_KEY).orderBy("dt_Pagamento")).cast(MONEY_SUM)
+    excess = F.when(F.col("vl_Pago") > F.col("vl_Empenho"), F.struct("dt_Pagamento", "vl_Pago"))
+    first = days.withColumn("vl_Pago", so_far).groupBy(*_KEY).agg(F.min(excess).alias("_first"))
+    return first.select(*_KEY, F.col("_first.dt_Pagamento").alias("dt_Alerta"), F.col("_first.vl_Pago").alias("vl_Pago"))
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started within keep their state in RocksDB, which this kind of state needs."""
+    """Queries started within keep their state in RocksDB, so that it need not fit in memory."""
     name = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(name)
     spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -87,18 +70,29 @@ def run_overpayment_alerts(
     Payments without a commitment, a date or an amount don't count, and reversals play no part.
     """
     valued = empenhos.where(F.col("vl_Empenho").isNotNull()).select(*_KEY)
-    payments = (
+    days = (
         arrivals(spark, "pagamentos", payments_source, max_files)
         .where(F.col("dt_Pagamento").isNotNull() & F.col("vl_Pagamento").isNotNull())
-        .join(valued, CK).select(*_KEY, F.unix_date("dt_Pagamento").alias("day"), "vl_Pagamento")
-    )
-    columns = {**ALERTS.keys, **ALERTS.values}
-    alerts = payments.groupBy(*_KEY).transformWithState(
-        _Watch(), ", ".join(f"{c} {columns[c]}" for c in [*_KEY, "dt_Alerta", "vl_Pago"]), "update", "none"
-    )
-    writer = alerts.writeStream.outputMode("update").option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(
-        lambda batch, batch_id: ALERTS.append(batch, work_dir, batch_id)
+        .join(valued, CK).groupBy(*_KEY, "dt_Pagamento").agg(F.sum("vl_Pagamento").alias("vl_Dia"))
     )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            PAID_DAYS.append(batch, work_dir, batch_id)
+            touched = batch.select(*CK).distinct()
+            years = [row[0] for row in batch.select("dt_Ano").distinct().collect()]
+            log = PAID_DAYS.updates(spark, work_dir).where(in_fiscal_years(years))
+            now = first_excess(PAID_DAYS.latest(log.join(touched, CK, "left_semi")))
+            # A replayed batch must not take its own alerts for earlier ones.
+            earlier = ALERTS.latest(ALERTS.updates(spark, work_dir).where(F.col("_batch") < batch_id))
+            known = earlier.select(*CK, F.struct("dt_Alerta", "vl_Pago").alias("_known"))
+            same = F.col("dt_Alerta").eqNullSafe(F.col("_known.dt_Alerta")) & F.col("vl_Pago").eqNullSafe(F.col("_known.vl_Pago"))
+            ALERTS.append(now.join(known, CK, "left").where(~same).drop("_known"), work_dir, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = days.writeStream.outputMode("update").option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(apply)
     with _state_on_disk(spark):
         return (writer.trigger(availableNow=True) if available_now else writer).start()
 

@@ -40,3 +40,13 @@ def test_late_payments_correct_an_alert(spark, tmp_path):
         alerts.run_overpayment_alerts(spark, pay, table(spark, "empenhos", [commitment()]), work).awaitTermination()
         seen.append([(str(r.dt_Alerta), int(r.vl_Pago)) for r in alerts.read_overpayment_alerts(spark, work).collect()])
     assert seen == [[("2014-04-01", 1100)], [("2014-03-01", 1050)], []]
+
+
+def test_an_alert_is_written_once_and_without_a_call_for_each_commitment(spark, tmp_path):
+    pay, work = str(tmp_path / "pay"), str(tmp_path / "work")
+    for i, value in enumerate((1100, 50)):
+        table(spark, "pagamentos", [payment(parcela=str(i), date=f"2014-0{i + 3}-01", value=value)]).write.mode("append").parquet(pay)
+        query = alerts.run_overpayment_alerts(spark, pay, table(spark, "empenhos", [commitment()]), work)
+        query.awaitTermination()
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+    assert [(str(r.dt_Alerta), int(r.vl_Pago)) for r in alerts.ALERTS.updates(spark, work).collect()] == [("2014-03-01", 1100)]
