@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tendertrace.operators.intervals import overlapping_pairs
 from tendertrace.operators.pointintime import latest_before
-from tendertrace.operators.similarity import nearly_equal
+from tendertrace.operators.similarity import lacking, letter_marks, nearly_equal
 
 DAY = dt.date(2014, 1, 1)
 
@@ -74,3 +76,11 @@ def test_nearly_equal_texts_match_all_pairs(spark):
         want = {(a, b, d) for a in names for b in changed if a and b and (d := _distance(a, b)) * 10 <= tenths * max(len(a), len(b))}
         got = [tuple(r) for r in nearly_equal(left, right, "a", "b", tenths).collect()]
         assert len(got) == len(want) > 60 and set(got) == want
+
+
+def test_letters_differ_by_no_more_than_the_edit_distance(spark):
+    rows = [("ALFA", "ALFA"), ("ALFA", "ALFFA"), ("AAAA", "AAA"), ("ÁÇO", "ACO"), ("ABCD", "DCBA"), ("ABCDEFGH", "STUVWXYZ")]
+    marked = spark.createDataFrame(rows, "a string, b string").withColumn("ma", letter_marks("a")).withColumn("mb", letter_marks("b"))
+    got = marked.select(lacking("ma", "mb").alias("x"), lacking("mb", "ma").alias("y"), F.levenshtein("a", "b").alias("d")).collect()
+    assert all(r.x <= r.d and r.y <= r.d for r in got)
+    assert [r.x for r in got][:3] == [0, 0, 1] and got[4].x == 0 and got[5].x > 3
