@@ -47,6 +47,13 @@ def test_rings_match_all_intersections(spark, data_root):
     assert set(_got(bidding_rings(given))) == _rings(entered)
 
 
+def test_only_whole_rings_are_searched(spark):
+    # Of 40 suppliers, the first ones stop bidding one by one. Billions of subsets have common tenders, but few are whole.
+    rows = [{"cd_UGestora": "1", "nu_Licitacao": f"{t:09}", "tp_Licitacao": 1, "dt_Ano": 2014, "nu_CPFCNPJ": f"{s:02}"} for t in range(1, 41) for s in range(t, 41)]
+    want = {(tuple(f"{s:02}" for s in range(t, 41)), 41 - t, t) for t in range(3, 39)}
+    assert sorted(_got(bidding_rings(table(spark, "participantes", rows)))) == sorted(want)
+
+
 def _cost(x, cuts, price):
     return sum(((s - s.mean()) ** 2).sum() for s in np.split(x, cuts)) + price * len(cuts)
 
