@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from tendertrace.functions import to_money
+from tendertrace.functions.partitions import dealt
 from tendertrace.operators.ledger import LEDGER_COLUMNS, reversals
 from tendertrace.schemas import CK, IK, schema
 from tendertrace.sources.versions import read_if_present
@@ -107,7 +108,8 @@ class LedgerStore:
         rev = reversals(estorno_pagamento).select(
             *IK, F.lit(None).cast(_MONEY).alias("_pay"), F.lit(0).alias("_n"), F.col("vl_Estorno").alias("_rev")
         )
-        delta = pay.unionByName(rev).groupBy(*IK).agg(
+        rows = payments.count() + estorno_pagamento.count()
+        delta = dealt(pay.unionByName(rev), rows, *IK).groupBy(*IK).agg(
             F.sum("_pay").alias("_pay"), F.sum("_n").alias("_n"), F.sum("_rev").alias("_rev")
         )
         attempt = uuid.uuid4().hex
@@ -122,11 +124,13 @@ class LedgerStore:
         written = self._deltas().where(
             (F.col("_batch") == batch_id) & (F.col("_attempt") == attempt)
         )
-        touched = written.select(*CK).distinct()
         # The fiscal years of one batch: a handful of values, read to prune the history of deltas.
         years = [row[0] for row in written.select("dt_Ano").distinct().collect()]
+        known = self.deltas(also=(batch_id, attempt), years=years)
+        rows = known.count()
+        touched = dealt(written.select(*CK), rows, *CK).distinct()
         per_ik = (
-            self.deltas(also=(batch_id, attempt), years=years)
+            dealt(known, rows, *CK)
             .join(touched, CK, "left_semi")
             .groupBy(*IK)
             .agg(F.sum("_pay").alias("_pay"), F.sum("_n").alias("_n"), F.sum("_rev").alias("_rev"))
@@ -138,7 +142,7 @@ class LedgerStore:
         )
         merged = self.merged_batches()
         last = None if merged is None else merged.agg(F.max("_seq")).first()[0]
-        self.empenhos.join(per_ck, CK, "inner").select(
+        dealt(self.empenhos, rows, *CK).join(per_ck, CK, "inner").select(
             *LEDGER_COLUMNS, F.lit(attempt).alias("_attempt")
         ).write.mode("append").partitionBy("dt_Ano").parquet(f"{self.path}/ledger")
         self.spark.createDataFrame([(batch_id, attempt, (last or 0) + 1)], _MERGED).write.mode(
@@ -157,7 +161,7 @@ class LedgerStore:
         if updates is None or merged is None:
             return empty
         values = [c for c in LEDGER_COLUMNS if c not in CK]
-        picked = updates.join(merged.select("_attempt", "_seq"), "_attempt").groupBy(*CK).agg(
+        picked = dealt(updates.join(merged.select("_attempt", "_seq"), "_attempt"), updates.count(), *CK).groupBy(*CK).agg(
             F.max_by(F.struct(*values), F.col("_seq")).alias("_v")
         )
         return picked.select(*CK, *[F.col(f"_v.{v}").alias(v) for v in values])

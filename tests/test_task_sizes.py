@@ -18,7 +18,7 @@ def _refreshed(spark, root, path):
     return store.ledger()
 
 
-@pytest.mark.parametrize("job", ["asof", "report"])
+@pytest.mark.parametrize("job", ["asof", "report", "refresh"])
 def test_large_tables_take_more_tasks(spark, data_root, tmp_path, monkeypatch, job):
     root = f"{data_root}/sf0.001"
     make = {
